@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Executors and the driver must all see it (HDFS, object storage or a shared mount), so
     it is where jobs put intermediate tables and their own outputs when the caller does
-    not name a destination. A session without it is a configuration error.
+    not name a destination. On a cluster a session without it is a configuration error;
+    a local-mode session, whose executors share the driver's disk, gets a fresh folder.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; starload needs a shared folder for "
-            "checkpoints and job outputs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; starload needs a shared folder for "
+                "checkpoints and job outputs"
+            )
+        found = tempfile.mkdtemp(prefix="starload-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
