@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` (same columns as ``df``): the row with the greatest ``order``."""
     keys = list(keys)
-    order = list(order)
+    order = [c for c in order if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order]
     fields = order + rest
     packed = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(fields)])

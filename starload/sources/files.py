@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.sources.tables import LISTING_SCHEMA
+from starload.sources.tables import LISTING_SCHEMA, schema_of
 
-LANDED_SCHEMA = StructType.fromDDL("id string, object_key string, bytes_written bigint")
+LANDED_SCHEMA = schema_of("id string, object_key string, bytes_written bigint")
 
 # File extension -> MIME type recorded for files found by a storage listing.
 MIME_BY_EXTENSION = {

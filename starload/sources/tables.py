@@ -8,27 +8,54 @@ streaming file source start without a listing pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "binary": BinaryType(),
+}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A nullable schema from ``"name type, ..."`` text (types: string, bigint, double,
+    boolean, binary); usable before any Spark session exists."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
-FEEDS_SCHEMA = StructType.fromDDL(
+FEEDS_SCHEMA = schema_of(
     "folder string, source_folder_id string, landing_prefix string, "
     "manifest_name string, has_history boolean"
 )
 
-LISTING_SCHEMA = StructType.fromDDL(
+LISTING_SCHEMA = schema_of(
     "id string, name string, createdTime string, mimeType string, folder string"
 )
 
-BODIES_SCHEMA = StructType.fromDDL("id string, content binary")
+BODIES_SCHEMA = schema_of("id string, content binary")
 
-CAMPAIGN_ROWS_SCHEMA = StructType.fromDDL(
+CAMPAIGN_ROWS_SCHEMA = schema_of(
     "cf_id bigint, contact_id bigint, company_name string, blurb string, goal string, "
     "pledged double, outcome string, backers_count bigint, country string, currency string, "
     "launched_at bigint, deadline bigint, staff_pick boolean, spotlight boolean, "
     "category_subcategory string, source_file string"
 )
 
-CONTACT_LINES_SCHEMA = StructType.fromDDL("line string, source_file string")
+CONTACT_LINES_SCHEMA = schema_of("line string, source_file string")
 
 SCHEMAS: dict[str, StructType] = {
     "feeds": FEEDS_SCHEMA,
