@@ -1,6 +1,6 @@
 """Column -> Column helpers, all built from Spark's own expressions."""
 
-from starload.functions.contacts import contact_columns, contact_struct, is_record_line
+from starload.functions.contacts import CONTACT_COLUMNS, is_record_line, with_contact_fields
 from starload.functions.convert import (
     MAX_EPOCH_SECOND,
     amount,
@@ -38,8 +38,7 @@ __all__ = [
     "before_last",
     "body_text",
     "category_of",
-    "contact_columns",
-    "contact_struct",
+    "CONTACT_COLUMNS",
     "cutoff_at_offset",
     "email_domain",
     "email_key",
@@ -58,4 +57,5 @@ __all__ = [
     "to_float32",
     "unwrap_csv_quotes",
     "valid_utf8",
+    "with_contact_fields",
 ]

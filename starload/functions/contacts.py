@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import ColumnLike, _col, first_name_of, last_name_of, unwrap_csv_quotes
@@ -20,27 +20,24 @@ def is_record_line(line: ColumnLike) -> Column:
     return _col(line).contains('"')
 
 
-def contact_struct(line: ColumnLike) -> Column:
-    """Parse one export line into ``struct<contact_id int, name string, email string>``.
+def with_contact_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``contact_id, first_name, last_name, email`` parsed from export lines in ``line``.
 
-    Keys match case-sensitively, extra keys are ignored, a quoted, fractional or
-    out-of-range id is NULL, and text that is not a JSON object gives NULL fields.
+    The JSON text is parsed once per line (a separate projection, so the optimizer does not
+    split the parse per field). Keys match case-sensitively, extra keys are ignored, a
+    quoted, fractional or out-of-range id is NULL, and text that is not a JSON object gives
+    NULL fields.
     """
-    parsed = F.from_json(unwrap_csv_quotes(line), CONTACT_JSON_SCHEMA)
-    cid = parsed["contact_id"]
-    return F.struct(
-        F.when(cid.between(INT32_MIN, INT32_MAX), cid.cast("int")).alias("contact_id"),
-        parsed["name"].alias("name"),
-        parsed["email"].alias("email"),
-    )
-
-
-def contact_columns(line: ColumnLike) -> list[Column]:
-    """contact_id, first_name, last_name, email of one export line."""
-    s = contact_struct(line)
-    return [
-        s["contact_id"].alias("contact_id"),
-        first_name_of(s["name"]).alias("first_name"),
-        last_name_of(s["name"]).alias("last_name"),
-        s["email"].alias("email"),
-    ]
+    parsed = df.withColumn("_contact", F.from_json(unwrap_csv_quotes(line), CONTACT_JSON_SCHEMA))
+    cid = F.col("_contact.contact_id")
+    return parsed.withColumns(
+        {
+            "contact_id": F.when(cid.between(INT32_MIN, INT32_MAX), cid.cast("int")),
+            "first_name": first_name_of(F.col("_contact.name")),
+            "last_name": last_name_of(F.col("_contact.name")),
+            "email": F.col("_contact.email"),
+        }
+    ).drop("_contact")
+
+
+CONTACT_COLUMNS = ["contact_id", "first_name", "last_name", "email"]

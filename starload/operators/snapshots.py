@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions import contact_columns, instant, is_record_line, object_key
+from starload.functions import CONTACT_COLUMNS, instant, is_record_line, object_key, with_contact_fields
 from starload.operators.latest import last_per_key
 
 # Order of a campaign's snapshots; NULL is lowest in each position.
@@ -47,9 +47,8 @@ def current_campaigns(rows: DataFrame, listing: DataFrame) -> DataFrame:
 
 def parsed_contact_lines(lines: DataFrame) -> DataFrame:
     """Record lines parsed into contact fields, keeping ``line`` and ``source_file``."""
-    return lines.where(is_record_line("line")).select(
-        "line", "source_file", *contact_columns("line")
-    )
+    records = lines.where(is_record_line("line")).select("line", "source_file")
+    return with_contact_fields(records).select("line", "source_file", *CONTACT_COLUMNS)
 
 
 def contact_versions(lines: DataFrame, listing: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from starload.functions import (
     MAX_EPOCH_SECOND,
     amount,
     category_of,
-    contact_struct,
     is_record_line,
     subcategory_of,
     unwrap_csv_quotes,
+    with_contact_fields,
 )
 from starload.session import fresh_dir, pin_utc
 from starload.sources.sinks import write_and_reload, write_parquet
@@ -61,14 +61,12 @@ def contact_line_problems(lines: DataFrame) -> DataFrame:
     otherwise 'bad_contact_id' when the contacts table would get a NULL id, and 'no_email'
     when email is missing or null.
     """
-    records = lines.where(is_record_line("line"))
-    text = unwrap_csv_quotes("line")
-    parsed = F.try_parse_json(text)
+    records = with_contact_fields(lines.where(is_record_line("line")))
+    parsed = F.try_parse_json(unwrap_csv_quotes("line"))
     is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
-    contact = contact_struct("line")
     rules = {
-        "bad_contact_id": is_object & contact["contact_id"].isNull(),
-        "no_email": is_object & contact["email"].isNull(),
+        "bad_contact_id": is_object & F.col("contact_id").isNull(),
+        "no_email": is_object & F.col("email").isNull(),
         "not_json": ~is_object,
     }
     flagged = records.select("source_file", "line", reasons_of(rules).alias("reasons"))

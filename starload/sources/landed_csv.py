@@ -62,7 +62,15 @@ def _export_parser(columns: dict[str, str]):
             out = columns.get(name)
             if out is not None and out not in position:
                 position[out] = i
+        blank = [None] * len(wanted)
+        pending = 0  # blank lines are records only when a record follows them
         for record in reader:
+            if not record:
+                pending += 1
+                continue
+            for _ in range(pending):
+                yield list(blank)
+            pending = 0
             yield [
                 (record[position[c]] or None) if c in position and position[c] < len(record) else None
                 for c in wanted
@@ -75,7 +83,7 @@ parse_export = _export_parser(EXPORT_COLUMNS)
 parse_export.__doc__ = """Data records of one export as lists aligned with :data:`EXPORT_COLUMNS` values.
 
 A leading byte order mark is dropped; an empty field is None; a header name that is not an
-export column is ignored and a missing one gives None.
+export column is ignored and a missing one gives None; empty lines at the end are no record.
 """
 
 

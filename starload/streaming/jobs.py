@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions import category_of, contact_columns, instant, is_record_line
+from starload.functions import CONTACT_COLUMNS, category_of, instant, is_record_line, with_contact_fields
 from starload.operators.latest import last_per_key
 from starload.operators.snapshots import LINE_ORDER, file_times
 from starload.session import fresh_dir, pin_utc
@@ -62,7 +62,8 @@ def stream_ingest_campaigns(spark: SparkSession, data_dir: str, work_dir: str |
 
 def parse_contact_stream(lines: DataFrame) -> DataFrame:
     """Contact rows of record lines (as in the contacts table) with their source file."""
-    return lines.where(is_record_line("line")).select(*contact_columns("line"), "source_file")
+    parsed = with_contact_fields(lines.where(is_record_line("line")))
+    return parsed.select(*CONTACT_COLUMNS, "source_file")
 
 
 def stream_ingest_contacts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -166,8 +167,8 @@ def stream_contacts_latest(spark: SparkSession, data_dir: str, work_dir: str | N
     )
     lines = stream_table(spark, data_dir, "contact_lines")
     parsed = (
-        lines.where(is_record_line("line"))
-        .select(*contact_columns("line"), "source_file", "line")
+        with_contact_fields(lines.where(is_record_line("line")))
+        .select(*CONTACT_COLUMNS, "source_file", "line")
         .where(F.col("contact_id").isNotNull())
         .join(times, "source_file", "left")
     )

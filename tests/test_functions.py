@@ -86,7 +86,7 @@ CONTACT_LINES = [
 
 def test_contact_lines(spark):
     df = spark.createDataFrame([(line,) for line, _ in CONTACT_LINES], "line string")
-    got = [tuple(r) for r in df.select(*sf.contact_columns("line")).collect()]
+    got = [tuple(r) for r in sf.with_contact_fields(df).select(*sf.CONTACT_COLUMNS).collect()]
     assert got == [want for _, want in CONTACT_LINES]
 
 
