@@ -40,9 +40,22 @@ def campaign_snapshots(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return with_file_time(rows, listing, "snapshot_time")
 
 
-def current_campaigns(rows: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per ``cf_id``: its latest snapshot, with ``snapshot_time``."""
-    return last_per_key(campaign_snapshots(rows, listing), ["cf_id"], SNAPSHOT_ORDER)
+# Free text that most reports never read; it is carried (last) only when asked for.
+LONG_TEXT = "blurb"
+
+
+def current_campaigns(rows: DataFrame, listing: DataFrame, with_blurb: bool = False) -> DataFrame:
+    """One row per ``cf_id``: its latest snapshot, with ``snapshot_time``.
+
+    Rows tying on the snapshot order are told apart by their remaining columns in table
+    order, the blurb last. Without ``with_blurb`` the blurb is not read or shuffled; the
+    returned columns are then identical whichever of the tied rows wins.
+    """
+    snaps = campaign_snapshots(rows, listing)
+    columns = [c for c in snaps.columns if c != LONG_TEXT]
+    if with_blurb:
+        columns.append(LONG_TEXT)
+    return last_per_key(snaps.select(*columns), ["cf_id"], SNAPSHOT_ORDER)
 
 
 def parsed_contact_lines(lines: DataFrame) -> DataFrame:

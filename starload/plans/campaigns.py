@@ -38,9 +38,11 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_snapshots(_rows(spark, data_dir), read_table(spark, data_dir, "drive_files"))
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_rows(spark: SparkSession, data_dir: str, with_blurb: bool = False) -> DataFrame:
     """Current snapshot per campaign with parsed ``category`` and ``subcategory``."""
-    cur = current_campaigns(_rows(spark, data_dir), read_table(spark, data_dir, "drive_files"))
+    cur = current_campaigns(
+        _rows(spark, data_dir), read_table(spark, data_dir, "drive_files"), with_blurb
+    )
     return cur.withColumns(
         {
             "category": category_of("category_subcategory"),
@@ -55,7 +57,7 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: its latest snapshot and the number of distinct source files."""
-    snaps = _snapshots(spark, data_dir)
+    snaps = _snapshots(spark, data_dir).select("cf_id", *SNAPSHOT_ORDER)
     latest = last_per_key(snaps, ["cf_id"], SNAPSHOT_ORDER)
     files = snaps.groupBy("cf_id").agg(F.countDistinct("source_file").alias("snapshots"))
     return latest.join(files, "cf_id").select(
@@ -391,8 +393,8 @@ _ORDER = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in [
         "snapshot_time", "source_file", "pledged", "backers_count", "outcome", "contact_id",
-        "company_name", "blurb", "goal", "country", "currency", "launched_at", "deadline",
-        "staff_pick", "spotlight", "category_subcategory",
+        "company_name", "goal", "country", "currency", "launched_at", "deadline",
+        "staff_pick", "spotlight", "category_subcategory", "blurb",
     ]
 )
 

@@ -59,7 +59,7 @@ def test_topics_cover_campaigns(spark):
 def test_near_duplicates_recall(spark):
     got = models.blurb_near_duplicates(spark, SF).toPandas()
     words = (
-        campaigns.current_rows(spark, SF)
+        campaigns.current_rows(spark, SF, with_blurb=True)
         .select("cf_id", word_set("blurb").alias("words"))
         .where(F.size("words") >= 5)
         .toPandas()
