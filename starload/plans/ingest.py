@@ -63,9 +63,11 @@ def plan_ingest(
     else:
         selected = not_recorded(files, recorded)
 
-    body_ok = bodies.select("id", valid_utf8("content").alias("_ok"))
-    checked = selected.join(body_ok, "id", "left").withColumn(
-        "_good", F.coalesce(F.col("_ok"), F.lit(False))
+    # Validate only the bodies of selected files: join first, then look at the bytes.
+    checked = (
+        selected.join(bodies.select("id", "content"), "id", "left")
+        .withColumn("_good", F.coalesce(valid_utf8("content"), F.lit(False)))
+        .drop("content")
     )
 
     # Candidates for each landed object: the good selected files, plus (for 'unseen') the
