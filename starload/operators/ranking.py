@@ -112,3 +112,38 @@ def top_k_per_group(
         .where(F.col(rank_col) <= k)
         .drop("_salt", "_r")
     )
+
+
+def with_neighbor(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    columns: Sequence[str],
+    offset: int = -1,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``<prefix><col>`` from the row ``offset`` places away within the same group.
+
+    ``offset=-1`` is the previous row (like ``lag``), ``+1`` the next (like ``lead``);
+    values are NULL when that row is in another group or does not exist, and
+    ``<prefix>exists`` tells the two apart. Rows are numbered by one global sort and
+    neighbours are found by joining on the row number, a unique key, so a group holding
+    most of the rows is still spread evenly over the tasks. ``order`` must be a total order.
+    """
+    keys = [F.col(g).asc_nulls_first() for g in groups]
+    numbered = global_positions(df, [*keys, *order], "_gpos")
+    shifted = numbered.select(
+        (F.col("_gpos") - F.lit(offset)).alias("_gpos"),
+        *[F.col(g).alias(f"_ng{i}") for i, g in enumerate(groups)],
+        *[F.col(c).alias(f"_nc{i}") for i, c in enumerate(columns)],
+        F.lit(True).alias("_nx"),
+    )
+    joined = numbered.join(shifted, "_gpos", "left")
+    same = F.coalesce(F.col("_nx"), F.lit(False))
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_ng{i}"))
+    return joined.select(
+        *df.columns,
+        *[F.when(same, F.col(f"_nc{i}")).alias(f"{prefix}{c}") for i, c in enumerate(columns)],
+        same.alias(f"{prefix}exists"),
+    )

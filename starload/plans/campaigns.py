@@ -21,7 +21,12 @@ from starload.functions import (
     subcategory_of,
 )
 from starload.operators.latest import last_per_key
-from starload.operators.ranking import dense_rank_within_groups, top_k_per_group
+from starload.operators.ranking import (
+    dense_rank_within_groups,
+    positions_within_groups,
+    top_k_per_group,
+    with_neighbor,
+)
 from starload.operators.snapshots import SNAPSHOT_ORDER, campaign_snapshots, current_campaigns
 from starload.session import pin_utc
 from starload.sources.tables import read_table
@@ -72,22 +77,25 @@ def _ordered_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def _snapshot_window() -> Window:
-    return Window.partitionBy("cf_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER]
-    )
+def _snapshot_order() -> list:
+    return [F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER]
 
 
 def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign: the first snapshot and every snapshot whose outcome changed."""
+    """Per campaign: the first snapshot and every snapshot whose outcome changed.
+
+    Previous snapshots and version numbers come from global positions rather than a
+    window per campaign, so one campaign with very many snapshots does not load one task.
+    """
     snaps = _ordered_snapshots(spark, data_dir)
-    w = _snapshot_window()
-    prev = F.lag("outcome").over(w)
-    first = F.row_number().over(w) == 1
-    changes = snaps.withColumn("_emit", first | ~F.col("outcome").eqNullSafe(prev)).where("_emit")
-    return changes.select(
+    linked = with_neighbor(snaps, ["cf_id"], _snapshot_order(), ["outcome"], -1, "prev_")
+    changes = linked.where(
+        ~F.col("prev_exists") | ~F.col("outcome").eqNullSafe(F.col("prev_outcome"))
+    ).select("cf_id", *SNAPSHOT_ORDER)
+    numbered = positions_within_groups(changes, ["cf_id"], _snapshot_order(), "_v")
+    return numbered.select(
         "cf_id",
-        F.row_number().over(_snapshot_window()).cast("int").alias("version"),
+        (F.col("_v") + 1).cast("int").alias("version"),
         "outcome",
         F.col("snapshot_time").alias("changed_at"),
     )
@@ -96,16 +104,17 @@ def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def pledged_delta_between_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (campaign, source file): pledged and the change since the previous snapshot file."""
     snaps = _ordered_snapshots(spark, data_dir)
-    per_file = last_per_key(snaps, ["cf_id", "source_file"], SNAPSHOT_ORDER)
-    w = Window.partitionBy("cf_id").orderBy(
-        F.col("snapshot_time").asc_nulls_first(), F.col("source_file").asc_nulls_first()
+    per_file = last_per_key(snaps, ["cf_id", "source_file"], SNAPSHOT_ORDER).select(
+        "cf_id", "source_file", "snapshot_time", "pledged"
     )
-    return per_file.select(
+    order = [F.col("snapshot_time").asc_nulls_first(), F.col("source_file").asc_nulls_first()]
+    linked = with_neighbor(per_file, ["cf_id"], order, ["pledged"], -1, "prev_")
+    return linked.select(
         "cf_id",
         "source_file",
         "snapshot_time",
         "pledged",
-        (F.col("pledged") - F.lag("pledged").over(w)).alias("pledged_delta"),
+        (F.col("pledged") - F.col("prev_pledged")).alias("pledged_delta"),
     )
 
 

@@ -7,11 +7,12 @@ source file, then source_file, then line text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import email_domain, email_key
 from starload.operators.graph import connected_components, star_edges
+from starload.operators.ranking import positions_within_groups, with_neighbor
 from starload.operators.snapshots import (
     LINE_ORDER,
     contact_versions,
@@ -103,10 +104,8 @@ def contacts_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where(F.col("contacts") >= 2)
 
 
-def _line_window() -> Window:
-    return Window.partitionBy("contact_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in LINE_ORDER]
-    )
+def _line_order() -> list:
+    return [F.col(c).asc_nulls_first() for c in LINE_ORDER]
 
 
 def contact_history(versions: DataFrame) -> DataFrame:
@@ -114,23 +113,25 @@ def contact_history(versions: DataFrame) -> DataFrame:
 
     A version starts at a line whose (first_name, last_name, email) differs from the previous
     line's (NULL equals NULL). Each version is valid from its first line's time until the
-    next version starts.
+    next version starts. Neighbouring lines are found through global positions, not a
+    window per contact, so one contact with very many lines does not load one task.
     """
-    w = _line_window()
-    changed = F.lit(False)
+    lines = versions.select("contact_id", *LINE_ORDER, *VERSION_FIELDS)
+    linked = with_neighbor(lines, ["contact_id"], _line_order(), VERSION_FIELDS, -1, "prev_")
+    changed = ~F.col("prev_exists")
     for c in VERSION_FIELDS:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = versions.withColumn("_start", (F.row_number().over(w) == 1) | changed).where("_start")
-    w2 = _line_window()
-    numbered = starts.select(
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    starts = linked.where(changed).select("contact_id", *LINE_ORDER, *VERSION_FIELDS)
+    numbered = positions_within_groups(starts, ["contact_id"], _line_order(), "_v")
+    closed = with_neighbor(numbered, ["contact_id"], _line_order(), ["line_time"], 1, "next_")
+    return closed.select(
         "contact_id",
-        F.row_number().over(w2).cast("int").alias("version"),
+        (F.col("_v") + 1).cast("int").alias("version"),
         *VERSION_FIELDS,
         F.col("line_time").alias("valid_from"),
-        F.lead("line_time").over(w2).alias("valid_to"),
-        F.lead(F.lit(1)).over(w2).isNull().alias("is_current"),
+        F.col("next_line_time").alias("valid_to"),
+        (~F.col("next_exists")).alias("is_current"),
     )
-    return numbered
 
 
 def contacts_scd2_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,3 +134,16 @@ def test_similar_pairs_match_brute_force(spark):
     assert len(set(got)) >= 0.9 * len(want)
     for key, sim in got.items():
         assert sim == pytest.approx(want[key])
+
+
+def test_with_neighbor_matches_lag_and_lead(spark):
+    from starload.operators.ranking import with_neighbor
+
+    df = _skewed(spark)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.select("id", F.lag("v").over(w).alias("p"), F.lead("id").over(w).alias("n")).collect()
+    prev = with_neighbor(df, ["g"], order, ["v"], -1, "prev_").select("id", "prev_v")
+    nxt = with_neighbor(df, ["g"], order, ["id"], 1, "next_").select(F.col("id").alias("k"), "next_id")
+    got = prev.join(nxt, prev["id"] == nxt["k"]).select("id", "prev_v", "next_id").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
