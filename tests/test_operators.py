@@ -16,7 +16,11 @@ from starload.operators.ranking import dense_rank_within_groups, positions_withi
 from starload.operators.similarity import similar_pairs
 
 
-def test_surrogate_key_is_dense_and_repeatable(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_surrogate_key_is_dense_and_repeatable(spark, monkeypatch, limit):
+    from starload.operators import keys
+
+    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT", limit)  # 0 forces the distributed path
     values = ["b", "a", "", None, "é", "B", "a", None, "a/b"]
     df = spark.createDataFrame([(v,) for v in values], "k string")
     want = {None: "c0", "": "c1", "B": "c2", "a": "c3", "a/b": "c4", "b": "c5", "é": "c6"}
