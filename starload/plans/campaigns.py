@@ -477,7 +477,7 @@ SELECT country, currency, count(*) AS campaigns, sum(pledged) AS pledged_total F
 
 MONTHLY_LAUNCH_COUNTS_SQL = f"""
 WITH {CURRENT_CTE}
-SELECT CASE WHEN launched_at BETWEEN 0 AND 253402300799 THEN strftime(to_timestamp(launched_at), '%Y-%m') END
+SELECT CASE WHEN launched_at BETWEEN 0 AND 253402300799 THEN strftime((to_timestamp(launched_at) AT TIME ZONE 'UTC'), '%Y-%m') END
          AS launch_month,
        count(*) AS campaigns, sum(pledged) AS pledged_total
 FROM cur GROUP BY 1
@@ -541,7 +541,7 @@ FROM cur
 
 RUNNING_PLEDGED_BY_LAUNCH_DAY_SQL = f"""
 WITH {CURRENT_CTE},
-d AS (SELECT CAST(to_timestamp(launched_at) AS DATE) AS launch_day, coalesce(sum(pledged), 0.0) AS day_pledged
+d AS (SELECT CAST((to_timestamp(launched_at) AT TIME ZONE 'UTC') AS DATE) AS launch_day, coalesce(sum(pledged), 0.0) AS day_pledged
       FROM cur WHERE launched_at BETWEEN 0 AND 253402300799 GROUP BY 1)
 SELECT launch_day, day_pledged, sum(day_pledged) OVER (ORDER BY launch_day) AS running_pledged FROM d
 """
