@@ -285,3 +285,30 @@ r AS (
   FROM p POSITIONAL JOIN k)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+# Components as the closure of "shares an email" (or "shares a company") over ids: fine for
+# checking small tables, quadratic in component size.
+CONTACT_ENTITY_RESOLUTION_SQL = rf"""
+WITH RECURSIVE p AS ({_parsed_sql()}),
+k AS (SELECT DISTINCT contact_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS ek
+      FROM p WHERE contact_id IS NOT NULL),
+e AS (SELECT DISTINCT a.contact_id AS x, b.contact_id AS y FROM k a JOIN k b ON a.ek = b.ek),
+r(x, y) AS (SELECT DISTINCT contact_id, contact_id FROM k
+            UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x)
+SELECT x AS contact_id, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM r GROUP BY x
+"""
+
+CONTACT_COMPANY_COMPONENTS_SQL = r"""
+WITH RECURSIVE l AS (
+  SELECT DISTINCT contact_id, regexp_replace(company_name, '^\s+|\s+$', '', 'g') AS co
+  FROM campaign_rows WHERE contact_id IS NOT NULL AND company_name IS NOT NULL),
+e AS (SELECT DISTINCT a.contact_id AS x, b.contact_id AS y FROM l a JOIN l b USING (co)),
+r(x, y) AS (SELECT DISTINCT contact_id, contact_id FROM l
+            UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+comp AS (SELECT x AS contact_id, min(y) AS component_id FROM r GROUP BY x),
+sizes AS (SELECT component_id, count(*) AS contacts FROM comp GROUP BY component_id),
+cos AS (SELECT c.component_id, count(DISTINCT l.co) AS companies FROM l JOIN comp c USING (contact_id)
+        GROUP BY c.component_id)
+SELECT comp.contact_id, comp.component_id, sizes.contacts, cos.companies
+FROM comp JOIN sizes USING (component_id) JOIN cos USING (component_id)
+"""

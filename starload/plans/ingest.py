@@ -232,3 +232,11 @@ SELECT c.id, c.name, c.createdTime, c.mimeType, c.folder,
             WHEN w.id IS NOT NULL THEN 'landed' ELSE 'superseded' END AS status
 FROM checked c LEFT JOIN winners w ON w.folder = c.folder AND w.id = c.id
 """
+
+
+UNION_MANIFEST_SQL = f"""
+SELECT id, name, createdTime, mimeType, folder FROM landed_manifest
+UNION ALL
+SELECT id, name, createdTime, mimeType, folder
+FROM ({ingest_sql("SELECT folder FROM feeds", "mark")}) WHERE status IN ('landed', 'superseded')
+"""
