@@ -69,3 +69,39 @@ def test_listing_and_copy_round_trip(spark, scratch_dir):
     assert bodies["sub.txt"] == "é\n".encode()
     lines = scan_lines(spark, f"{root}/feed/a.csv").collect()
     assert [r.line for r in lines] == ["x,y", "1,2"]
+
+
+def test_landed_exports_match_a_plain_csv_read(spark):
+    """Spark's per-file parse of the real bodies against a direct read with Python's csv."""
+    import csv
+    import io
+
+    import pyarrow.parquet as pq
+
+    from starload.plans.star_schema import landed_csv_parse
+    from starload.sources.landed_csv import EXPORT_COLUMNS
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    listing = pq.read_table(f"{folder}/drive_files.parquet").to_pandas()
+    wanted_ids = set(listing[listing.folder.isin(["crowdfunding", "partners"])].id)
+    expected = []
+    bodies = pq.read_table(f"{folder}/file_bodies.parquet").to_pylist()
+    for file_id, content in ((r["id"], r["content"]) for r in bodies):
+        if file_id not in wanted_ids:
+            continue
+        try:
+            text = content.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        records = list(csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+        while records and not records[-1]:
+            records.pop()
+        header = records[0] if records else []
+        for n, rec in enumerate(records[1:], start=1):
+            by_name = {}
+            for name, value in zip(header, rec):
+                by_name.setdefault(EXPORT_COLUMNS.get(name), value or None)
+            expected.append((file_id, n, *[by_name.get(c) for c in EXPORT_COLUMNS.values()]))
+    got = [tuple(r) for r in landed_csv_parse(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
