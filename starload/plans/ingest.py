@@ -185,6 +185,50 @@ def union_manifest(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return read_manifest(spark, [table_path(data_dir, "landed_manifest"), *appended])
 
 
+def reconcile_landing(
+    spark: SparkSession, landing_root: str, manifest: DataFrame, bodies: DataFrame
+) -> DataFrame:
+    """Compare the objects in a landing area with what the manifest says landed there.
+
+    The manifest's newest row per folder and name is the file that should be stored (its
+    body's size is the expected size). ``state`` is 'ok', 'size_mismatch', 'missing_object'
+    (recorded, not stored), 'unrecorded_object' (stored, not recorded) or
+    'empty_not_listed' (an expected empty object: Spark's file listing skips empty files).
+    """
+    from starload.operators.files import newest_per_name
+    from starload.sources.files import scan_file_sizes
+
+    expected = newest_per_name(with_instant(manifest)).select(
+        "folder", "name", F.col("id").alias("recorded_id")
+    )
+    sizes = bodies.select(
+        F.col("id").alias("recorded_id"), F.octet_length("content").cast("bigint").alias("expected_bytes")
+    )
+    expected = expected.join(sizes, "recorded_id", "left")
+    stored = scan_file_sizes(spark, landing_root).withColumnRenamed("bytes", "stored_bytes")
+    joined = expected.join(stored, ["folder", "name"], "full")
+    state = (
+        F.when(F.col("recorded_id").isNull(), "unrecorded_object")
+        .when(F.col("stored_bytes").isNull() & (F.col("expected_bytes") == 0), "empty_not_listed")
+        .when(F.col("stored_bytes").isNull(), "missing_object")
+        .when(~F.col("stored_bytes").eqNullSafe(F.col("expected_bytes")), "size_mismatch")
+        .otherwise("ok")
+    )
+    return joined.select(
+        "folder", "name", "recorded_id", "expected_bytes", "stored_bytes", state.alias("state")
+    )
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest every feed, then check the landing area against the rows this run recorded."""
+    work = (work_dir or fresh_dir(spark, "ingest")).rstrip("/")
+    multi_feed_ingest(spark, data_dir, work)
+    feeds = read_table(spark, data_dir, "feeds")
+    recorded = read_manifest(spark, list(feed_manifest_paths(feeds, f"{work}/manifests").values()))
+    bodies = read_table(spark, data_dir, "file_bodies")
+    return reconcile_landing(spark, f"{work}/landing", recorded, bodies)
+
+
 # ---------------------------------------------------------------------------------------
 # SQL statements of the selection and status rules (DuckDB dialect), used by the tests.
 

@@ -65,6 +65,22 @@ def scan_file_listing(spark: SparkSession, path: str, recursive: bool = True) ->
     )
 
 
+def scan_file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """``folder, name, bytes`` of the files below ``path`` (metadata only, no body read)."""
+    raw = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length")
+    )
+    parts = F.split(F.col("path"), "/")
+    return raw.select(
+        F.element_at(parts, -2).alias("folder"),
+        F.element_at(parts, -1).alias("name"),
+        F.col("length").alias("bytes"),
+    )
+
+
 def scan_file_content(spark: SparkSession, path: str) -> DataFrame:
     """``id, content``: the bytes of each file below ``path`` (for files under 2 GiB)."""
     return (

@@ -25,3 +25,15 @@ def test_daily_run(spark, scratch_dir):
     # A second run finds nothing new to land.
     again = daily_ingest_and_build(spark, data_dir("sf0.01"), work).collect()
     assert all(r.name.endswith(":failed") for r in again if r.step == "ingest")
+
+
+def test_landing_reconciliation_after_a_run(spark, scratch_dir):
+    from starload.plans.ingest import landing_reconciliation
+
+    rows = landing_reconciliation(spark, data_dir("sf0.01"), f"{scratch_dir}/work").collect()
+    states = {r.state for r in rows}
+    assert states <= {"ok", "empty_not_listed"}
+    assert sum(r.state == "ok" for r in rows) > 0
+    for r in rows:
+        if r.state == "ok":
+            assert r.stored_bytes == r.expected_bytes
