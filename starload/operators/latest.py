@@ -27,7 +27,3 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         *keys, *[F.col("_best")[f"_{i}"].alias(c) for i, c in enumerate(fields)]
     ).select(*df.columns)
 
-
-def dedupe_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Alias of :func:`last_per_key` for collapsing repeated records of one id."""
-    return last_per_key(df, keys, order)

@@ -375,8 +375,6 @@ def stratified_sample_campaigns(
     Each campaign gets a seeded pseudo-random key (a hash of its id); a category keeps its
     smallest keys, found with a distributed global sort rather than a per-category window.
     """
-    from starload.operators.ranking import positions_within_groups
-
     cur = current_rows(spark, data_dir).select("cf_id", "category")
     sizes = cur.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     keyed = cur.withColumn("_key", F.xxhash64("cf_id", F.lit(seed)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions import email_domain, email_key
+from starload.functions import email_domain, email_key, strip_space
 from starload.operators.graph import connected_components, star_edges
 from starload.operators.ranking import positions_within_groups, with_neighbor
 from starload.operators.snapshots import (
@@ -19,7 +19,9 @@ from starload.operators.snapshots import (
     current_contacts,
     parsed_contact_lines,
 )
-from starload.session import fresh_dir, pin_utc
+from starload.plans.quality import contact_line_problems
+from starload.plans.star_schema import CONTACTS_PARSED_SQL
+from starload.session import cut_lineage, fresh_dir, pin_utc
 from starload.sources.sinks import write_and_reload
 from starload.sources.tables import read_table
 
@@ -144,8 +146,6 @@ def contacts_scd2_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def contact_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record-like lines that do not yield a usable contact, with sorted reason codes."""
-    from starload.plans.quality import contact_line_problems
-
     (lines,) = _read(spark, data_dir, "contact_lines")
     out = out_dir or fresh_dir(spark, "contact_quarantine")
     return write_and_reload(contact_line_problems(lines), out)
@@ -169,15 +169,14 @@ def contact_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_company_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of contacts and company names linked by campaign rows."""
-    from starload.functions import strip_space
-
     (rows,) = _read(spark, data_dir, "campaign_rows")
     links = (
         rows.where(F.col("contact_id").isNotNull() & F.col("company_name").isNotNull())
         .select("contact_id", strip_space("company_name").alias("company"))
         .distinct()
     )
-    links = cut_links(links)
+    # The link table feeds the edges, the nodes and the company counts: materialise once.
+    links = cut_lineage(links)
     edges = star_edges(links, "company", "contact_id")
     comp = connected_components(links.select(F.col("contact_id").alias("node")), edges)
     comp = comp.select(F.col("node").alias("contact_id"), F.col("component").alias("component_id"))
@@ -192,20 +191,11 @@ def contact_company_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cut_links(links: DataFrame) -> DataFrame:
-    """Materialise a link table that several steps read."""
-    from starload.session import cut_lineage
-
-    return cut_lineage(links)
-
-
 # ---------------------------------------------------------------------------------------
 # The same results stated in SQL over the raw tables (DuckDB dialect), used by the tests.
 
 
 def _parsed_sql() -> str:
-    from starload.plans.star_schema import CONTACTS_PARSED_SQL
-
     return CONTACTS_PARSED_SQL
 
 

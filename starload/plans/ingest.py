@@ -27,16 +27,14 @@ from starload.operators.files import (
     after_mark,
     distinct_files,
     manifest_marks,
+    newest_per_name,
     not_recorded,
     with_instant,
 )
 from starload.session import cut_lineage, fresh_dir, pin_utc
-from starload.sources.files import land_bodies, read_manifest
+from starload.sources.files import land_bodies, read_manifest, scan_file_sizes
 from starload.sources.tables import read_table, table_path
 
-STATUS_COLUMNS = LISTING_COLUMNS + ["status"]
-
-
 def plan_ingest(
     listing: DataFrame,
     bodies: DataFrame,
@@ -195,9 +193,6 @@ def reconcile_landing(
     (recorded, not stored), 'unrecorded_object' (stored, not recorded) or
     'empty_not_listed' (an expected empty object: Spark's file listing skips empty files).
     """
-    from starload.operators.files import newest_per_name
-    from starload.sources.files import scan_file_sizes
-
     expected = newest_per_name(with_instant(manifest)).select(
         "folder", "name", F.col("id").alias("recorded_id")
     )

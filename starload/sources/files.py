@@ -112,11 +112,6 @@ def read_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return out
 
 
-def check_readable(df: DataFrame) -> None:
-    """Force a full read of ``df`` (raises on corrupt input) without collecting rows."""
-    df.write.format("noop").mode("overwrite").save()
-
-
 def _copy_partition(root_uri: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
