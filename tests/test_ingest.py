@@ -139,3 +139,16 @@ def test_failed_copy_leaves_manifest(spark, tables, scratch_dir):
     with pytest.raises(Exception):
         execute_ingest(plan, bodies, blocked, {"feed": manifest})
     assert not os.path.exists(manifest)
+
+
+def test_manifest_is_replaced_by_its_compacted_copy(spark, scratch_dir):
+    from starload.plans.feeds import replace_with_compacted
+
+    rows = HISTORY + HISTORY + [("m1", "a2.csv", "2024-05-01T12:00:00Z", "text/csv", "feed")]
+    manifest = f"{scratch_dir}/manifest"
+    spark.createDataFrame(rows, LISTING_SCHEMA).write.parquet(manifest)
+    replaced = replace_with_compacted(spark, manifest)
+    got = sorted((r.id, r.name) for r in replaced.collect())
+    assert got == [("m1", "a2.csv"), ("m2", "e.csv")]
+    kept = [d for d in os.listdir(scratch_dir) if d.startswith("manifest.replaced-")]
+    assert len(kept) == 1 and spark.read.parquet(f"{scratch_dir}/{kept[0]}").count() == 5
