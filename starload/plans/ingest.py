@@ -31,10 +31,14 @@ from starload.operators.files import (
     not_recorded,
     with_instant,
 )
-from starload.session import cut_lineage, fresh_dir, pin_utc
+from starload.session import cut_lineage, fresh_dir, pin_utc, session_conf
 from starload.sources.files import land_bodies, read_manifest, scan_file_sizes
 from starload.sources.tables import read_table, table_path
 
+# File bodies per Arrow batch sent to a copy task.
+BODY_BATCH_ROWS = 64
+
+
 def plan_ingest(
     listing: DataFrame,
     bodies: DataFrame,
@@ -109,8 +113,10 @@ def execute_ingest(
     )
     parallelism = spark.sparkContext.defaultParallelism
     copies = land_bodies(landed, landing_root, partitions=parallelism)
-    # Any failed copy raises here, before a single manifest row is written.
-    copies.agg(F.count(F.lit(1)), F.sum("bytes_written")).collect()
+    # Any failed copy raises here, before a single manifest row is written. Bodies are
+    # whole files, so they go to the copy tasks in small Arrow batches.
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BODY_BATCH_ROWS)):
+        copies.agg(F.count(F.lit(1)), F.sum("bytes_written")).collect()
 
     recorded = plan.where(F.col("status").isin("landed", "superseded")).select(*LISTING_COLUMNS)
     for folder, path in manifest_paths.items():
@@ -272,10 +278,16 @@ SELECT c.id, c.name, c.createdTime, c.mimeType, c.folder,
 FROM checked c LEFT JOIN winners w ON w.folder = c.folder AND w.id = c.id
 """
 
+INCREMENTAL_INGEST_SQL = ingest_sql("'crowdfunding'", "mark")
+
+INCREMENTAL_INGEST_UNSEEN_SQL = ingest_sql("'crowdfunding'", "unseen")
+
+MULTI_FEED_INGEST_SQL = ingest_sql("SELECT folder FROM feeds", "mark")
+
 
 UNION_MANIFEST_SQL = f"""
 SELECT id, name, createdTime, mimeType, folder FROM landed_manifest
 UNION ALL
 SELECT id, name, createdTime, mimeType, folder
-FROM ({ingest_sql("SELECT folder FROM feeds", "mark")}) WHERE status IN ('landed', 'superseded')
+FROM ({MULTI_FEED_INGEST_SQL}) WHERE status IN ('landed', 'superseded')
 """
