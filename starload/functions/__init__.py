@@ -7,6 +7,7 @@ from starload.functions.convert import (
     amount_float32,
     body_text,
     cutoff_at_offset,
+    decode_utf8,
     epoch_in_range,
     epoch_to_instant,
     epoch_to_text,
@@ -40,6 +41,7 @@ __all__ = [
     "category_of",
     "CONTACT_COLUMNS",
     "cutoff_at_offset",
+    "decode_utf8",
     "email_domain",
     "email_key",
     "epoch_in_range",

@@ -73,6 +73,13 @@ def body_text(content: ColumnLike) -> Column:
     return _col(content).cast("string")
 
 
+def decode_utf8(content: ColumnLike, strict: bool = True) -> Column:
+    """File bytes as text. Strict decoding fails the task on invalid UTF-8; otherwise such
+    bodies become NULL. A leading byte order mark is kept as a character."""
+    text = body_text(content)
+    return F.validate_utf8(text) if strict else F.try_validate_utf8(text)
+
+
 def valid_utf8(content: ColumnLike) -> Column:
     """True when the whole byte sequence is valid UTF-8 (empty bytes are valid)."""
     return F.is_valid_utf8(body_text(content))

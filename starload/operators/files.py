@@ -43,6 +43,19 @@ def after_mark(files: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def filter_files(
+    files: DataFrame, folder: str | None = None, after: DataFrame | None = None
+) -> DataFrame:
+    """Listing rows in ``folder`` and strictly newer than their folder's mark in ``after``
+    (``folder, mark``); either condition may be left out, and neither keeps every row."""
+    out = files if "instant" in files.columns else with_instant(files)
+    if folder is not None:
+        out = out.where(F.col("folder") == folder)
+    if after is not None:
+        out = after_mark(out, after)
+    return out
+
+
 def not_recorded(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files whose id no manifest row of the same folder holds, whatever their instant."""
     return files.join(manifest.select("folder", "id"), ["folder", "id"], "left_anti")

@@ -156,6 +156,15 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Headerless text split on ``sep`` into ``_c0, _c1, ...`` (no quote handling).
+
+    With a separator that never occurs, each line stays whole in ``_c0``; prefer
+    :func:`scan_lines` when the whole line is what is wanted.
+    """
+    return spark.read.options(header="false", sep=sep, quote="\u0000", inferSchema="false").csv(path)
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:

@@ -111,3 +111,10 @@ def test_normalized_path(spark):
 def test_object_key(spark):
     df = spark.createDataFrame([("a", "b.csv"), (None, "c")], "f string, n string")
     assert [r[0] for r in df.select(sf.object_key("f", "n")).collect()] == ["a/b.csv", None]
+
+
+def test_decode_utf8(spark):
+    df = spark.createDataFrame([(bytearray("é".encode()),), (bytearray(b"\xe9"),)], "c binary")
+    assert [r[0] for r in df.select(sf.decode_utf8("c", strict=False)).collect()] == ["é", None]
+    with pytest.raises(Exception):
+        df.select(sf.decode_utf8("c")).collect()

@@ -152,3 +152,16 @@ def test_manifest_is_replaced_by_its_compacted_copy(spark, scratch_dir):
     assert got == [("m1", "a2.csv"), ("m2", "e.csv")]
     kept = [d for d in os.listdir(scratch_dir) if d.startswith("manifest.replaced-")]
     assert len(kept) == 1 and spark.read.parquet(f"{scratch_dir}/{kept[0]}").count() == 5
+
+
+def test_filter_files(tables, spark):
+    from starload.operators.files import filter_files
+
+    listing, _, history = tables
+    marks = spark.createDataFrame([("feed", "2024-05-01T12:00:00Z")], "folder string, mark string").select(
+        "folder", F.col("mark").cast("timestamp").alias("mark")
+    )
+    assert filter_files(listing).count() == listing.count()
+    assert {r.id for r in filter_files(listing, folder="other").collect()} == {"o1"}
+    newer = {r.id for r in filter_files(listing, folder="feed", after=marks).collect()}
+    assert newer == {"n13", "d1", "d2", "bad", "nobody"}

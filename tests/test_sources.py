@@ -105,3 +105,13 @@ def test_landed_exports_match_a_plain_csv_read(spark):
             expected.append((file_id, n, *[by_name.get(c) for c in EXPORT_COLUMNS.values()]))
     got = [tuple(r) for r in landed_csv_parse(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_scan_delimited_keeps_comma_lines_whole(spark, scratch_dir):
+    from starload.sources.files import scan_delimited
+
+    path = f"{scratch_dir}/lines.txt"
+    with open(path, "w") as fh:
+        fh.write('Contact export\n"{""a"": 1, ""b"": 2}"\n')
+    rows = [r._c0 for r in scan_delimited(spark, path).collect()]
+    assert rows == ["Contact export", '"{""a"": 1, ""b"": 2}"']
