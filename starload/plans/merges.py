@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions import category_of, subcategory_of
 from starload.operators.keys import extend_surrogate_key
 from starload.operators.latest import last_per_key
 from starload.operators.snapshots import LINE_ORDER, SNAPSHOT_ORDER
+from starload.plans.star_schema import PATH_COLUMN, build_campaign_fact
 from starload.session import cut_lineage
 from starload.sources.sinks import append_parquet
 
@@ -108,3 +110,25 @@ def extend_dimension(
         if not fresh.isEmpty():
             append_parquet(fresh, path)
     return extended
+
+
+def append_campaign_facts(
+    rows: DataFrame, category_path: str, subcategory_path: str, fact_path: str
+) -> DataFrame:
+    """Load newly landed crowdfunding rows into an existing star schema without a refresh.
+
+    New category and subcategory values are appended to the dimension tables (old keys
+    never change), the new rows' fact records are built against the extended dimensions
+    and appended to the fact table. Returns the whole fact table after the load.
+    """
+    spark = rows.sparkSession
+    for path, key, id_col, prefix, split in (
+        (category_path, "category", "category_id", "cat", category_of),
+        (subcategory_path, "subcategory", "subcategory_id", "subcat", subcategory_of),
+    ):
+        existing = spark.read.parquet(path)
+        extend_dimension(existing, rows.select(split(PATH_COLUMN).alias(key)), key, id_col, prefix, path)
+    category = spark.read.parquet(category_path)
+    subcategory = spark.read.parquet(subcategory_path)
+    append_parquet(build_campaign_fact(rows, category, subcategory), fact_path)
+    return spark.read.parquet(fact_path)
