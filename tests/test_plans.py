@@ -55,3 +55,22 @@ def test_filters_reach_the_scan(spark):
     rows = read_table(spark, SF, "campaign_rows").where(F.col("category_subcategory").isNotNull())
     text = plan_text(rows.select("category_subcategory"))
     assert "PushedFilters: [IsNotNull(category_subcategory)]" in text
+
+
+def test_histories_use_no_per_key_window(spark):
+    from starload.plans import campaigns, contacts
+
+    for df in (
+        campaigns.campaign_status_history(spark, SF),
+        campaigns.pledged_delta_between_snapshots(spark, SF),
+        contacts.contacts_scd2_history(spark, SF),
+    ):
+        assert "Window" not in plan_text(df)
+
+
+def test_current_snapshot_does_not_shuffle_blurbs(spark):
+    from starload.plans import campaigns
+
+    text = plan_text(campaigns.pledged_by_category(spark, SF))
+    schemas = [line for line in text.splitlines() if "ReadSchema" in line and "cf_id" in line]
+    assert schemas and all("blurb" not in s for s in schemas)
