@@ -65,7 +65,10 @@ def test_histories_use_no_per_key_window(spark):
         campaigns.pledged_delta_between_snapshots(spark, SF),
         contacts.contacts_scd2_history(spark, SF),
     ):
-        assert "Window" not in plan_text(df)
+        # The only window allowed is the running sum over per-partition row counts.
+        windows = [b for b in plan_text(df).split("\n\n") if b.split("\n")[0].endswith(" Window")]
+        for block in windows:
+            assert "Input [2]: [_part" in block
 
 
 def test_current_snapshot_does_not_shuffle_blurbs(spark):
