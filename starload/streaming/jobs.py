@@ -9,15 +9,16 @@ Sinks:
 
 * append-only results go to a Parquet file sink, whose commit log makes each micro-batch
   land exactly once;
-* results that are updated in place (per-key upserts, running totals) are written by
-  ``foreachBatch`` as a new version of the table per micro-batch, at a path derived from
-  the batch id, so a re-executed batch rewrites the same version instead of adding rows.
+* complete-mode aggregates (windowed counts) are written by ``foreachBatch`` as a new
+  version of the table per micro-batch, at a path derived from the batch id, so a
+  re-executed batch rewrites the same version instead of adding rows;
+* per-key current-state tables (upserts, running totals) keep each key's current row in
+  the stream's state store and append only the changed keys per micro-batch; readers merge
+  the change log (see ``_current_by_key``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,20 +145,41 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 # ---------------------------------------------------------------------------------------
-# Upserted tables maintained with foreachBatch
+# Current-state tables: keyed state in the stream, changes appended, merged on read
+#
+# A streaming aggregate keeps each key's greatest row (``max`` of a struct, NULL lowest)
+# in the state store and, in update mode, emits only the keys a micro-batch touched.
+# Those rows are appended to a change log, so a batch writes work proportional to its own
+# size. A key's rows in the log only ever grow in the ordering, so the current table is
+# the greatest logged row per key; a re-executed batch appends identical rows, which the
+# read collapses.
+
+
+def _current_by_key(updates: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
+    packed = F.struct(*[F.col(c) for c in order + payload])
+    return updates.groupBy(key).agg(F.max(packed).alias("_cur")).select(
+        key, *[F.col(f"_cur.{c}").alias(c) for c in order + payload]
+    )
 
 
-def _upsert_stream(
-    updates: DataFrame,
-    table: VersionedTable,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    checkpoint: str,
-) -> None:
+def _append_changes(current: DataFrame, log_path: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = table.latest_before(batch.sparkSession, batch_id)
-        table.write(merge(previous, batch), batch_id)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+
+    run_available(current.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
 
-    run_available(updates.writeStream.foreachBatch(write), checkpoint)
+def _read_current(spark: SparkSession, log_path: str, schema: str, key: str, order: list[str]) -> DataFrame:
+    try:
+        log = spark.read.parquet(log_path).drop("batch_id")
+    except Exception as err:  # nothing appended yet: an empty table
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    return last_per_key(log, [key], order)
+
+
+CONTACT_PAYLOAD = ["first_name", "last_name", "email"]
 
 
 def stream_contacts_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -173,20 +195,21 @@ def stream_contacts_latest(spark: SparkSession, data_dir: str, work_dir: str | N
         .where(F.col("contact_id").isNotNull())
         .join(times, "source_file", "left")
     )
-    columns = ["contact_id", "first_name", "last_name", "email", "source_file", "line", "line_time"]
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(*columns)
-        if previous is not None:
-            rows = previous.select(*columns).unionByName(rows)
-        return last_per_key(rows, ["contact_id"], LINE_ORDER)
-
-    table = VersionedTable(f"{work}/table")
-    _upsert_stream(parsed, table, merge, f"{work}/checkpoint")
-    return table.read(spark).select("contact_id", "first_name", "last_name", "email", "source_file")
+    current = _current_by_key(parsed, "contact_id", LINE_ORDER, CONTACT_PAYLOAD)
+    _append_changes(current, f"{work}/changes", f"{work}/checkpoint")
+    table = _read_current(
+        spark,
+        f"{work}/changes",
+        "contact_id int, line_time timestamp, source_file string, line string, "
+        "first_name string, last_name string, email string",
+        "contact_id",
+        LINE_ORDER,
+    )
+    return table.select("contact_id", "first_name", "last_name", "email", "source_file")
 
 
-# Current snapshot of a campaign for the running totals (NULL lowest in each position).
+# Current snapshot of a campaign for the running totals (NULL lowest in each position);
+# the category and pledged amount ride along and break remaining ties.
 TOTALS_ORDER = ["snapshot_time", "source_file", "pledged", "backers_count", "outcome"]
 
 
@@ -195,9 +218,9 @@ def stream_category_pledge_totals(
 ) -> DataFrame:
     """Per category, campaigns and pledged total over each campaign's current snapshot.
 
-    State is the current-snapshot table (one row per campaign), upserted per micro-batch;
-    the totals are re-aggregated from it, so a campaign whose newer snapshot changes
-    category moves between groups.
+    Each campaign's current snapshot lives in the stream's state store; every micro-batch
+    appends the snapshots that became current. The totals are read from the current
+    snapshots, so a campaign whose newer snapshot changes category moves to the new group.
     """
     work = _dirs(spark, "stream_category_totals", work_dir)
     times = file_times(read_table(spark, data_dir, "drive_files")).withColumnRenamed(
@@ -207,20 +230,19 @@ def stream_category_pledge_totals(
     keyed = rows.join(times, "source_file", "left").select(
         "cf_id", *TOTALS_ORDER, category_of("category_subcategory").alias("category")
     )
-    current = VersionedTable(f"{work}/current")
-    totals = VersionedTable(f"{work}/totals")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        previous = current.latest_before(batch.sparkSession, batch_id)
-        merged = batch if previous is None else previous.unionByName(batch)
-        state = current.write(last_per_key(merged, ["cf_id"], TOTALS_ORDER), batch_id)
-        per_category = state.groupBy("category").agg(
-            F.count(F.lit(1)).alias("campaigns"), F.sum("pledged").alias("pledged_total")
-        )
-        totals.write(per_category, batch_id)
-
-    run_available(keyed.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    return totals.read(spark, "category string, campaigns bigint, pledged_total double")
+    current = _current_by_key(keyed, "cf_id", TOTALS_ORDER, ["category"])
+    _append_changes(current, f"{work}/changes", f"{work}/checkpoint")
+    state = _read_current(
+        spark,
+        f"{work}/changes",
+        "cf_id bigint, snapshot_time timestamp, source_file string, pledged double, "
+        "backers_count bigint, outcome string, category string",
+        "cf_id",
+        TOTALS_ORDER,
+    )
+    return state.groupBy("category").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("pledged").alias("pledged_total")
+    )
 
 
 # ---------------------------------------------------------------------------------------
