@@ -349,15 +349,19 @@ def approx_heavy_contacts(
 ) -> DataFrame:
     """Contacts holding at least ``support`` of the rows, found with a frequent-items sketch.
 
-    The sketch keeps at most ``1/support`` counters per partition, so its memory does not
-    grow with the data; the candidates it returns (at most ``1/support`` ids) are then
-    counted exactly in a second pass that broadcasts that bounded list.
+    The sketch keeps a fixed number of counters per partition (about ``2 / (support +
+    floor_share)``), so its memory does not grow with the data; the candidates it returns
+    (at most that many ids) are then counted exactly in a second pass that broadcasts that
+    bounded list. Ids with at least ``floor_share`` of the rows are reported.
     """
     rows = _rows(spark, data_dir).where(F.col("contact_id").isNotNull()).select("contact_id")
     total = rows.count()
     if total == 0:
         return spark.createDataFrame([], "contact_id bigint, rows bigint, share double")
-    found = rows.stat.freqItems(["contact_id"], support).collect()[0][0]
+    # The sketch guarantees every id above its support; running it below ``support``
+    # keeps ids exactly at the threshold while the candidate list stays bounded.
+    sketch_support = (support + floor_share) / 2
+    found = rows.stat.freqItems(["contact_id"], sketch_support).collect()[0][0]
     candidates = spark.createDataFrame([(int(c),) for c in found], "contact_id bigint")
     counted = rows.join(F.broadcast(candidates), "contact_id").groupBy("contact_id").agg(
         F.count(F.lit(1)).alias("rows")
