@@ -37,3 +37,13 @@ def test_landing_reconciliation_after_a_run(spark, scratch_dir):
     for r in rows:
         if r.state == "ok":
             assert r.stored_bytes == r.expected_bytes
+
+
+def test_path_filter_without_text_keeps_every_file(spark):
+    from starload.plans.feeds import filter_path_contains
+
+    folder = data_dir("sf0.01")
+    ids = spark.read.parquet(f"{folder}/drive_files.parquet").select("id").distinct().count()
+    assert filter_path_contains(spark, folder, text="").count() == ids
+    assert filter_path_contains(spark, folder, text=None).count() == ids
+    assert filter_path_contains(spark, folder, text="Crowd").count() == 0  # case-sensitive
