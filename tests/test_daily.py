@@ -47,3 +47,19 @@ def test_path_filter_without_text_keeps_every_file(spark):
     assert filter_path_contains(spark, folder, text="").count() == ids
     assert filter_path_contains(spark, folder, text=None).count() == ids
     assert filter_path_contains(spark, folder, text="Crowd").count() == 0  # case-sensitive
+
+
+def test_star_schema_rerun_writes_identical_tables(spark, scratch_dir):
+    from starload.plans.star_schema import star_schema_build
+
+    folder = data_dir("sf0.01")
+    star_schema_build(spark, folder, f"{scratch_dir}/one").collect()
+    star_schema_build(spark, folder, f"{scratch_dir}/two").collect()
+    for table in ("category", "subcategory", "campaign", "contacts"):
+        one = spark.read.parquet(f"{scratch_dir}/one/{table}")
+        two = spark.read.parquet(f"{scratch_dir}/two/{table}")
+        assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+    fact = spark.read.parquet(f"{scratch_dir}/one/campaign")
+    cats = spark.read.parquet(f"{scratch_dir}/one/category")
+    unresolved = fact.where("category_id IS NOT NULL").join(cats, "category_id", "left_anti")
+    assert unresolved.isEmpty()
