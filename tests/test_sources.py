@@ -115,3 +115,13 @@ def test_scan_delimited_keeps_comma_lines_whole(spark, scratch_dir):
         fh.write('Contact export\n"{""a"": 1, ""b"": 2}"\n')
     rows = [r._c0 for r in scan_delimited(spark, path).collect()]
     assert rows == ["Contact export", '"{""a"": 1, ""b"": 2}"']
+
+
+def test_scan_csv_reads_quoted_values(spark, scratch_dir):
+    from starload.sources.files import scan_csv
+
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w", newline="") as fh:  # made-up export with the awkward cases
+        fh.write('cf_id,blurb,goal\r\n1,"Says ""hi""\nagain",100\r\n2,"a, b",\r\n')
+    rows = scan_csv(spark, path, "cf_id bigint, blurb string, goal string").orderBy("cf_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 'Says "hi"\nagain', "100"), (2, "a, b", None)]
