@@ -133,7 +133,7 @@ def in_order(docs: DataFrame, parts: int) -> DataFrame:
     cuts = ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.1 / parts)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     ranges = Bucketizer(splits=splits, inputCol="at", outputCol="range")
-    starts = sorted(r[0] for r in ranges.transform(ids).groupBy("range").agg(F.min("at")).collect())
+    starts = sorted(r.at for r in ranges.transform(ids).groupBy("range").agg(F.min("at").alias("at")).collect())
     if not starts:
         return docs.select(F.lit(0).alias("part"), F.lit(False).alias("borrowed"), "doc_id", "text")
     ranges = Bucketizer(splits=[-math.inf, *starts[1:], math.inf], inputCol="at", outputCol="range")
