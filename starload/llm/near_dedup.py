@@ -2,16 +2,17 @@
 
 The join works on distinct shingle sets, so copies cost one entry, and on a token-group matrix:
 
-1. *Sketches.* Each set is represented by its ``SKETCH`` smallest hashes. Of two sets this
-   similar, the sketches share ``SHARED`` hashes or more except with odds below one in 10^11.
-   Hashes found in a single sketch are dropped; sets left with fewer than ``SHARED`` have no
-   partner. Of the others only the rarest hashes are needed to meet any partner (the prefix).
-2. *Groups.* Each set is compared with the first set of the hash lists it is in. Sets linked
-   that way form groups of similar documents.
+1. *Sketches.* Each set is represented by its smallest hashes. Of two sets this similar, the
+   sketches share a certain number of hashes except with odds below one in 10^10 (sets smaller
+   than a sketch are compared exactly). A short sketch of every set finds those without any
+   partner, which go no further; the others get a longer one.
+2. *Groups.* Hashes are ordered by how many sets have them. The rarest of each set are enough to
+   meet every similar set in one. Each set is compared with the first set it meets at each of
+   them, and sets linked that way form groups of similar documents.
 3. *Matrix.* Groups are divided into blocks, and each block's union of hashes is stored. A set
    that meets a block of another group is looked up in its union: the shared hashes bound
-   what it can share with any member. Only blocks that reach ``SHARED`` are opened.
-4. *Verification.* Opened pairs are compared on their complete sets.
+   what it can share with any member. Only blocks that reach the least number are opened.
+4. *Verification.* Pairs from opened blocks are compared on their complete sets.
 
 Links inside a group never produce all pairs: a group of thousands of near copies costs one
 comparison each. NULL, empty and wordless texts have no shingles and no links. Rows with equal
@@ -24,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.common import on_workers, read_table, spread, text_of
@@ -33,8 +35,9 @@ from starload.operators.graph import connected_components
 from starload.session import cut_lineage
 
 SIMILAR_PERCENT = 80
-SKETCH = 48
-SHARED = 16
+# Hashes in a sketch, and how many of them two similar sets share at least.
+SHORT_SKETCH, SHORT_SHARED = 32, 8
+LONG_SKETCH, LONG_SHARED = 1024, 717
 BLOCK_SETS = 32
 
 FEATURES = "n_shingles long, digest long, digest2 long, sketch array<long>"
@@ -57,7 +60,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sizes.append(len(shingles))
             odd = (shingles ^ (shingles >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
             digests.append((shingles.sum(dtype=np.uint64), (odd ^ (odd >> np.uint64(32))).sum(dtype=np.uint64)))
-            sketches.append(shingles[:SKETCH])
+            sketches.append(shingles[:SHORT_SKETCH])
         digest = np.array(digests, np.uint64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
             [
@@ -69,31 +72,53 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the one time that they are shuffled."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = pa.array([compress(text.encode()) for text in batch.column(0).to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([packed, *batch.columns[1:]], ["packed", *batch.schema.names[1:]])
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and the complete shingle set of each packed text."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        found = list(shingle_sets(batch.column(0)))
-        for at in range(0, max(1, len(found)), 256):
+        for at in range(0, max(1, batch.num_rows), 256):
             part = batch.slice(at, 256)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[1:], _lists(found[at : at + 256])], [*batch.schema.names[1:], "shingles"]
-            )
+            texts = pa.array([unpack(packed).decode() for packed in part.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([part["node"], _lists(list(shingle_sets(texts)))], ["node", "shingles"])
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
-    """``node, token``: the rarest shared hashes of every set that can have a partner."""
-    tokens = sets.select("node", "n_shingles", F.explode("sketch").alias("token"))
+def _shared_sketches(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
+    """``node, size, least, tokens``: each set's hashes found in other sketches too, rarest first.
+
+    Only sets with at least ``least`` of them, which they share with every similar set.
+    ``sets`` has ``node, size`` and the array ``sketch``.
+    """
+    tokens = sets.select("node", F.explode(sketch).alias("token"))
     frequent = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    least = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
-    listed = (
+    found = (
         tokens.join(frequent, "token")
         .groupBy("node")
-        .agg(F.min(least).cast("int").alias("least"), F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("t"))
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("t"))
+    )
+    least = F.least(F.lit(shared), F.ceil(F.col("size") * SIMILAR_PERCENT / 100)).cast("int")
+    return (
+        found.join(sets.select("node", "size", least.alias("least")), "node")
         .where(F.size("t") >= F.col("least"))
+        .select("node", "size", "least", F.col("t.token").alias("tokens"))
     )
-    prefix = F.slice("t", F.lit(1), F.size("t") - F.col("least") + 1)
-    return listed.select(
-        "node", "least", F.transform("t", lambda x: x["token"]).alias("tokens"), F.explode(prefix).alias("x")
-    ).select("node", "least", "tokens", F.col("x.token").alias("token"), F.col("x.sets").alias("sets"))
+
+
+def _prefixes(sketches: DataFrame) -> DataFrame:
+    """``node, size, least, token``: the rarest hashes, at one of which all similar sets meet."""
+    rarest = F.slice("tokens", F.lit(1), F.size("tokens") - F.col("least") + 1)
+    return sketches.select("node", "size", "least", F.explode(rarest).alias("token"))
+
+
+def _sizes_fit(a: str, b: str) -> Column:
+    return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
 def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -101,54 +126,63 @@ def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
     left = full.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
     right = full.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    joined = pairs.join(left, "src").join(right, "dst")
     alike = 100 * common >= SIMILAR_PERCENT * (F.size("a") + F.size("b") - common)
-    short, long = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
-    return joined.where(100 * short >= SIMILAR_PERCENT * long).where(alike).select("src", "dst")
+    return pairs.join(left, "src").join(right, "dst").where(alike).select("src", "dst")
 
 
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(connected_components(nodes, links))
 
 
-def _pairs_across(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+def _first_met(prefixes: DataFrame) -> DataFrame:
+    """Each set with the first set of fitting size class at each of its rarest hashes."""
+    firsts = prefixes.groupBy("token").agg(F.min(F.struct("node", "size")).alias("first"))
+    return (
+        prefixes.join(firsts, "token")
+        .where((F.col("node") != F.col("first.node")) & _sizes_fit("size", "first.size"))
+        .select(F.col("node").alias("src"), F.col("first.node").alias("dst"))
+        .distinct()
+    )
+
+
+def _pairs_across(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets in different groups that the matrix cannot rule out."""
-    labelled = prefixes.select("node", "least", "token").join(groups, "node")
+    counts = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_SETS))
+    blocks = groups.join(counts, "component").select("node", "component", block.alias("block"))
+    placed = cut_lineage(_prefixes(sketches).join(blocks, "node"))
     meeting = (
-        labelled.groupBy("token")
+        placed.groupBy("token")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
         .select("token")
     )
-    labelled = cut_lineage(labelled.join(meeting, "token"))
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    blocks = cut_lineage(
-        groups.join(sizes, "component").select(
-            "node", "component",
-            F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_SETS)).alias("block"),
-        )
+    placed = placed.join(meeting, "token")
+    queries = placed.select("token", F.col("node").alias("src"), F.col("size").alias("own_size"), F.col("component").alias("own"))
+    members = placed.select("token", F.col("node").alias("dst"), "size", "component", "block")
+    met = cut_lineage(
+        queries.join(members, "token")
+        .where((F.col("own") < F.col("component")) & _sizes_fit("own_size", "size"))
+        .select("src", "component", "block", "dst")
+        .distinct()
     )
-    tokens = prefixes.select("node", "least", "tokens").dropDuplicates(["node"])
-    involved = labelled.select("component").distinct()
+    opened = met.select("component", "block").distinct()
     union = (
-        blocks.join(involved, "component", "left_semi")
-        .join(tokens, "node")
+        blocks.join(opened, ["component", "block"], "left_semi")
+        .join(sketches.select("node", "tokens"), "node")
         .select("component", "block", F.explode("tokens").alias("token"))
-        .distinct()
+        .groupBy("component", "block")
+        .agg(F.collect_set("token").alias("union"))
     )
-    union = cut_lineage(union)
-    columns = labelled.select("token").distinct().join(union, "token")
-    queries = labelled.select("token", F.col("node").alias("src"), F.col("component").alias("own"))
-    met = queries.join(columns, "token").where("own < component").select("src", "component", "block").distinct()
+    tokens = sketches.select(F.col("node").alias("src"), "least", "tokens")
     bound = (
-        met.join(tokens.withColumnRenamed("node", "src"), "src")
-        .select("src", "least", "component", "block", F.explode("tokens").alias("token"))
-        .join(union, ["component", "block", "token"])
-        .groupBy("src", "component", "block")
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("least").alias("least"))
-        .where("shared >= least")
+        met.select("src", "component", "block").distinct()
+        .join(tokens, "src")
+        .join(union, ["component", "block"])
+        .where(F.size(F.array_intersect("tokens", "union")) >= F.col("least"))
+        .select("src", "component", "block")
     )
-    return bound.join(blocks, ["component", "block"]).select("src", F.col("node").alias("dst"))
+    return met.join(bound, ["src", "component", "block"]).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -167,29 +201,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows.where("n_shingles > 0")
         .groupBy(*same_set)
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "size": F.col("n_shingles")})
     )
-    prefixes = cut_lineage(_prefixes(sets))
-    nodes = prefixes.select("node").distinct()
-
-    chosen = sets.join(nodes, "node").select("node", "of.*")
+    possible = _shared_sketches(sets, "sketch", SHORT_SHARED).select("node")
+    chosen = cut_lineage(sets.join(possible, "node").select("node", "of.*"))
     full = cut_lineage(
-        docs.select("doc_id", "text")
-        .join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select(text_of().alias("text"), *keys)
+        texts.mapInArrow(_pack_batches, f"packed binary, doc_id {id_type}, text_hash long")
         .join(chosen, ["doc_id", "text_hash"])
-        .select("text", "node")
+        .dropDuplicates(["doc_id", "text_hash"])  # repeated rows, which the join has brought together
+        .select("packed", "node")
         .mapInArrow(_set_batches, "node long, shingles array<long>")
-        .dropDuplicates(["node"])
-    )
-    firsts = prefixes.groupBy("token").agg(F.min("node").alias("dst"))
-    first_pairs = (
-        prefixes.select("node", "token").join(firsts, "token").where("node != dst")
-        .select(F.col("node").alias("src"), "dst").distinct()
     )
-    links = cut_lineage(_verified(first_pairs, full))
+    long = full.select("node", F.size("shingles").alias("size"), F.slice("shingles", 1, LONG_SKETCH).alias("sketch"))
+    sketches = cut_lineage(_shared_sketches(long, "sketch", LONG_SHARED))
+    nodes = sketches.select("node")
+    links = cut_lineage(_verified(_first_met(_prefixes(sketches)), full))
     groups = _groups(nodes, links)
-    across = cut_lineage(_verified(_pairs_across(prefixes, groups), full))
+    across = cut_lineage(_verified(_pairs_across(sketches, groups), full))
     if not across.isEmpty():
         groups = _groups(nodes, links.unionByName(across))
 

@@ -391,7 +391,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.crc32(text_of().cast("binary")).alias("tag"),
         text_of().alias("text"),
     )
-    spans = cut_lineage(repeated_spans(texts))
+    # Not cut here: finding the spans and removing them then share one shuffle of the texts.
+    spans = repeated_spans(texts)
     cleaned = texts.join(spans, ["doc_id", "tag"], "left").mapInArrow(
         _removal_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
