@@ -21,17 +21,27 @@ def is_record_line(line: ColumnLike) -> Column:
 
 
 def with_contact_fields(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``contact_id, first_name, last_name, email`` parsed from export lines in ``line``.
-
-    The JSON text is parsed once per line (a separate projection, so the optimizer does not
-    split the parse per field). Keys match case-sensitively, extra keys are ignored, a
-    quoted, fractional or out-of-range id is NULL, and text that is not a JSON object gives
-    NULL fields.
+    """Add ``is_object, contact_id, first_name, last_name, email`` parsed from export lines.
+
+    ``is_object`` tells whether the unwrapped text is exactly one JSON object: single quotes,
+    ``NaN``, and text before or after the object are not accepted. The text is parsed once per
+    line (a separate projection, so the optimizer does not split the parse per field), as the
+    only element of a list, which is how trailing text shows. Keys match case-sensitively,
+    extra keys are ignored, of a repeated key the last counts, a quoted, fractional or
+    out-of-range id is NULL, and text that is not a JSON object gives NULL fields.
     """
-    parsed = df.withColumn("_contact", F.from_json(unwrap_csv_quotes(line), CONTACT_JSON_SCHEMA))
+    listed = F.from_json(
+        F.concat(F.lit("["), unwrap_csv_quotes(line), F.lit("]")),
+        f"array<struct<{CONTACT_JSON_SCHEMA}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    parsed = df.withColumn("_listed", listed).withColumn(
+        "_contact", F.when(F.size("_listed") == 1, F.col("_listed")[0])
+    ).drop("_listed")
     cid = F.col("_contact.contact_id")
     return parsed.withColumns(
         {
+            "is_object": F.col("_contact").isNotNull(),
             "contact_id": F.when(cid.between(INT32_MIN, INT32_MAX), cid.cast("int")),
             "first_name": first_name_of(F.col("_contact.name")),
             "last_name": last_name_of(F.col("_contact.name")),

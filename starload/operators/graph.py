@@ -20,12 +20,22 @@ from starload.session import cut_lineage
 MAX_ROUNDS = 100
 
 
+def _settled(per_key: DataFrame) -> DataFrame:
+    """Materialise one row per key before it is joined back to all rows.
+
+    A join straight on the aggregate would keep its partitioning by key, and a hub's rows could
+    not be split over tasks. Read back, both sides are shuffled for the join alone, which
+    adaptive execution splits where a key is hot.
+    """
+    return cut_lineage(per_key)
+
+
 def star_edges(membership: DataFrame, group: str, node: str) -> DataFrame:
     """Edges ``src, dst`` linking each member of a group to the group's smallest member."""
     members = membership.select(group, node).where(
         F.col(group).isNotNull() & F.col(node).isNotNull()
     ).distinct()
-    hubs = members.groupBy(group).agg(F.min(node).alias("_hub"))
+    hubs = _settled(members.groupBy(group).agg(F.min(node).alias("_hub")))
     return (
         members.join(hubs, group)
         .where(F.col(node) != F.col("_hub"))
@@ -48,7 +58,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = _settled(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = both.where(F.col("v") > F.col("u")).join(mins, "u").select(
         F.col("v").alias("src"), F.col("m").alias("dst")
     )
@@ -57,7 +67,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Each node u receives its neighbours v <= u (stored as hi=u, lo=v).
-    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    mins = _settled(e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")))
     linked = e.join(mins, e["hi"] == mins["u"]).select(
         F.col("lo").alias("src"), F.col("m").alias("dst")
     )

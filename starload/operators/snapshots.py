@@ -9,6 +9,8 @@ and falls back to a shuffle join when it is not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,15 @@ def campaign_snapshots(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return with_file_time(rows, listing, "snapshot_time")
 
 
-# Free text that most reports never read; it is carried (last) only when asked for.
-LONG_TEXT = "blurb"
-
-
-def current_campaigns(rows: DataFrame, listing: DataFrame, with_blurb: bool = False) -> DataFrame:
-    """One row per ``cf_id``: its latest snapshot, with ``snapshot_time``.
+def current_campaigns(rows: DataFrame, listing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``cf_id``: ``columns`` of its latest snapshot, and the snapshot order.
 
-    Rows tying on the snapshot order are told apart by their remaining columns in table
-    order, the blurb last. Without ``with_blurb`` the blurb is not read or shuffled; the
-    returned columns are then identical whichever of the tied rows wins.
+    Only the named columns are read and shuffled. Rows tying on the snapshot order are told
+    apart by them, in table order.
     """
     snaps = campaign_snapshots(rows, listing)
-    columns = [c for c in snaps.columns if c != LONG_TEXT]
-    if with_blurb:
-        columns.append(LONG_TEXT)
-    return last_per_key(snaps.select(*columns), ["cf_id"], SNAPSHOT_ORDER)
+    wanted = [c for c in rows.columns if c in columns and c not in ("cf_id", *SNAPSHOT_ORDER)]
+    return last_per_key(snaps.select("cf_id", *SNAPSHOT_ORDER, *wanted), ["cf_id"], SNAPSHOT_ORDER)
 
 
 def parsed_contact_lines(lines: DataFrame) -> DataFrame:

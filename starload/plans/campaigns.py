@@ -9,7 +9,10 @@ aggregation, so skewed categories and countries do not concentrate raw rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.functions import (
@@ -25,12 +28,14 @@ from starload.operators.ranking import (
     dense_rank_within_groups,
     positions_within_groups,
     top_k_per_group,
-    with_neighbor,
 )
 from starload.operators.snapshots import SNAPSHOT_ORDER, campaign_snapshots, current_campaigns
 from starload.session import pin_utc
 from starload.sources.tables import read_table
 
+PATH_COLUMN = "category_subcategory"
+# Ids that the heavy-contact sketch keeps per task.
+TRACKED_ITEMS = 10_000
 FINISHED = ["successful", "failed", "canceled"]
 
 
@@ -43,17 +48,15 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_snapshots(_rows(spark, data_dir), read_table(spark, data_dir, "drive_files"))
 
 
-def current_rows(spark: SparkSession, data_dir: str, with_blurb: bool = False) -> DataFrame:
-    """Current snapshot per campaign with parsed ``category`` and ``subcategory``."""
-    cur = current_campaigns(
-        _rows(spark, data_dir), read_table(spark, data_dir, "drive_files"), with_blurb
-    )
-    return cur.withColumns(
-        {
-            "category": category_of("category_subcategory"),
-            "subcategory": subcategory_of("category_subcategory"),
-        }
-    )
+def current_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current snapshot per campaign with the ``columns`` a report needs.
+
+    ``category`` and ``subcategory`` are split from the category path and may be named too.
+    """
+    split = {"category": category_of, "subcategory": subcategory_of}
+    needed = [PATH_COLUMN if c in split else c for c in columns]
+    cur = current_campaigns(_rows(spark, data_dir), read_table(spark, data_dir, "drive_files"), needed)
+    return cur.withColumns({c: split[c](PATH_COLUMN) for c in columns if c in split})
 
 
 # ---------------------------------------------------------------------------------------
@@ -62,40 +65,44 @@ def current_rows(spark: SparkSession, data_dir: str, with_blurb: bool = False) -
 
 def campaign_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: its latest snapshot and the number of distinct source files."""
-    snaps = _snapshots(spark, data_dir).select("cf_id", *SNAPSHOT_ORDER)
-    latest = last_per_key(snaps, ["cf_id"], SNAPSHOT_ORDER)
-    files = snaps.groupBy("cf_id").agg(F.countDistinct("source_file").alias("snapshots"))
-    return latest.join(files, "cf_id").select(
-        "cf_id", "source_file", "snapshot_time", "pledged", "backers_count", "outcome", "snapshots"
+    packed = F.max(F.struct(*SNAPSHOT_ORDER)).alias("last")
+    per_file = _snapshots(spark, data_dir).groupBy("cf_id", "source_file").agg(packed)
+    latest = per_file.groupBy("cf_id").agg(
+        F.max("last").alias("last"), F.count("source_file").alias("snapshots")
+    )
+    return latest.select(
+        "cf_id",
+        *[F.col(f"last.{c}") for c in ("source_file", "snapshot_time", "pledged", "backers_count", "outcome")],
+        "snapshots",
     )
 
 
 def _ordered_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct snapshot keys per campaign; exact repeats cannot change any ordering result."""
-    return _snapshots(spark, data_dir).select(
-        "cf_id", *SNAPSHOT_ORDER
-    ).distinct()
+    """Snapshot keys per campaign, exact repeats dropped: they cannot change any ordering.
 
+    Partitioned by campaign, so that the windows that follow need no further shuffle. A campaign
+    has a handful of snapshots, one per export.
+    """
+    snaps = _snapshots(spark, data_dir).select("cf_id", *SNAPSHOT_ORDER)
+    return snaps.repartition("cf_id").distinct()
 
-def _snapshot_order() -> list:
-    return [F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER]
 
+def _by_campaign() -> WindowSpec:
+    return Window.partitionBy("cf_id").orderBy(*[F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER])
 
-def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign: the first snapshot and every snapshot whose outcome changed.
 
-    Previous snapshots and version numbers come from global positions rather than a
-    window per campaign, so one campaign with very many snapshots does not load one task.
-    """
-    snaps = _ordered_snapshots(spark, data_dir)
-    linked = with_neighbor(snaps, ["cf_id"], _snapshot_order(), ["outcome"], -1, "prev_")
-    changes = linked.where(
-        ~F.col("prev_exists") | ~F.col("outcome").eqNullSafe(F.col("prev_outcome"))
-    ).select("cf_id", *SNAPSHOT_ORDER)
-    numbered = positions_within_groups(changes, ["cf_id"], _snapshot_order(), "_v")
-    return numbered.select(
+def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: the first snapshot and every snapshot whose outcome changed."""
+    linked = _ordered_snapshots(spark, data_dir).withColumns(
+        {
+            "_first": F.row_number().over(_by_campaign()) == 1,
+            "_before": F.lag("outcome").over(_by_campaign()),
+        }
+    )
+    changes = linked.where(F.col("_first") | ~F.col("outcome").eqNullSafe(F.col("_before")))
+    return changes.select(
         "cf_id",
-        (F.col("_v") + 1).cast("int").alias("version"),
+        F.row_number().over(_by_campaign()).alias("version"),
         "outcome",
         F.col("snapshot_time").alias("changed_at"),
     )
@@ -104,36 +111,29 @@ def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def pledged_delta_between_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (campaign, source file): pledged and the change since the previous snapshot file."""
     snaps = _ordered_snapshots(spark, data_dir)
-    per_file = last_per_key(snaps, ["cf_id", "source_file"], SNAPSHOT_ORDER).select(
-        "cf_id", "source_file", "snapshot_time", "pledged"
-    )
-    order = [F.col("snapshot_time").asc_nulls_first(), F.col("source_file").asc_nulls_first()]
-    linked = with_neighbor(per_file, ["cf_id"], order, ["pledged"], -1, "prev_")
-    return linked.select(
+    per_file = last_per_key(snaps, ["cf_id", "source_file"], SNAPSHOT_ORDER)
+    return per_file.select(
         "cf_id",
         "source_file",
         "snapshot_time",
         "pledged",
-        (F.col("pledged") - F.col("prev_pledged")).alias("pledged_delta"),
+        (F.col("pledged") - F.lag("pledged").over(_by_campaign())).alias("pledged_delta"),
     )
 
 
 def campaign_conflicting_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaigns whose snapshots disagree on company, category path or blurb (NULL a value)."""
-    rows = _rows(spark, data_dir)
-
-    def distinct_values(c: str):
-        has_null = F.max(F.col(c).isNull().cast("int"))
-        return (F.countDistinct(c) + has_null).cast("bigint")
+    """Campaigns whose snapshots disagree on company, category path or blurb (NULL a value).
 
-    per = rows.groupBy("cf_id").agg(
-        distinct_values("company_name").alias("company_names"),
-        distinct_values("category_subcategory").alias("category_paths"),
-        distinct_values("blurb").alias("blurbs"),
-    )
-    return per.where(
-        (F.col("company_names") > 1) | (F.col("category_paths") > 1) | (F.col("blurbs") > 1)
-    )
+    Most campaigns agree, which the least and greatest hash of each column shows; values are
+    counted for the others only.
+    """
+    rows = _rows(spark, data_dir).select("cf_id", "company_name", PATH_COLUMN, "blurb")
+    names = {"company_name": "company_names", PATH_COLUMN: "category_paths", "blurb": "blurbs"}
+    hashed = rows.select("cf_id", *[F.xxhash64(c, F.col(c).isNull()).alias(c) for c in names])
+    spread = hashed.groupBy("cf_id").agg(*[(F.min(c) < F.max(c)).alias(c) for c in names])
+    differing = spread.where(reduce(or_, [F.col(c) for c in names])).select("cf_id")
+    counts = [(F.countDistinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("bigint").alias(n) for c, n in names.items()]
+    return rows.join(differing, "cf_id", "left_semi").groupBy("cf_id").agg(*counts)
 
 
 # ---------------------------------------------------------------------------------------
@@ -142,7 +142,7 @@ def campaign_conflicting_snapshots(spark: SparkSession, data_dir: str) -> DataFr
 
 def pledged_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (category, subcategory): campaigns, pledged total, goal total, average pledged."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, "category", "subcategory", "goal")
     return cur.groupBy("category", "subcategory").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.sum("pledged").alias("pledged_total"),
@@ -153,7 +153,7 @@ def pledged_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def success_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: finished campaigns, successful ones and their share."""
-    cur = current_rows(spark, data_dir).where(F.col("outcome").isin(FINISHED))
+    cur = current_rows(spark, data_dir, "category").where(F.col("outcome").isin(FINISHED))
     per = cur.groupBy("category").agg(
         F.count(F.lit(1)).alias("finished"),
         F.count(F.when(F.col("outcome") == "successful", 1)).alias("successful"),
@@ -163,7 +163,7 @@ def success_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaigns_by_country_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact (country, currency) pair: campaigns and pledged total."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, "country", "currency")
     return cur.groupBy("country", "currency").agg(
         F.count(F.lit(1)).alias("campaigns"), F.sum("pledged").alias("pledged_total")
     )
@@ -171,7 +171,7 @@ def campaigns_by_country_currency(spark: SparkSession, data_dir: str) -> DataFra
 
 def monthly_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC launch month ('yyyy-MM', NULL when unknown or out of range)."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, "launched_at")
     month = F.date_format(epoch_to_instant("launched_at"), "yyyy-MM")
     return cur.groupBy(month.alias("launch_month")).agg(
         F.count(F.lit(1)).alias("campaigns"), F.sum("pledged").alias("pledged_total")
@@ -180,7 +180,7 @@ def monthly_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: campaigns with a valid duration and its average, minimum and maximum."""
-    cur = current_rows(spark, data_dir).where(
+    cur = current_rows(spark, data_dir, "category", "launched_at", "deadline").where(
         epoch_in_range("launched_at")
         & F.col("deadline").isNotNull()
         & (F.col("deadline") >= F.col("launched_at"))
@@ -196,7 +196,7 @@ def campaign_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns per tenth of pledged/goal; every ratio of 3 or more falls in 3.0."""
-    cur = current_rows(spark, data_dir).withColumn("_goal", amount("goal"))
+    cur = current_rows(spark, data_dir, "goal").withColumn("_goal", amount("goal"))
     ratio = F.col("pledged") / F.col("_goal")
     bucket = F.when(ratio >= 3, F.lit(3.0)).otherwise(F.floor(ratio * 10) / F.lit(10.0))
     return (
@@ -208,7 +208,7 @@ def funding_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_campaigns_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per category: the ``k`` campaigns with the most pledged (ties by cf_id)."""
-    cur = current_rows(spark, data_dir).where(F.col("pledged").isNotNull())
+    cur = current_rows(spark, data_dir, "category").where(F.col("pledged").isNotNull())
     top = top_k_per_group(
         cur.select("category", "cf_id", "pledged"),
         ["category"],
@@ -221,7 +221,7 @@ def top_campaigns_per_category(spark: SparkSession, data_dir: str, k: int = 10)
 
 def top_contacts_by_pledged(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` contacts with the greatest pledged total (ties by contact_id)."""
-    cur = current_rows(spark, data_dir).where(F.col("contact_id").isNotNull())
+    cur = current_rows(spark, data_dir, "contact_id").where(F.col("contact_id").isNotNull())
     per = cur.groupBy("contact_id").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.coalesce(F.sum("pledged"), F.lit(0.0)).alias("pledged_total"),
@@ -236,7 +236,7 @@ def top_contacts_by_pledged(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and pledged totals per subcategory, per category and overall."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, "category", "subcategory")
     agg = cur.rollup("category", "subcategory").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.sum("pledged").alias("pledged_total"),
@@ -250,7 +250,7 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign counts for every grouping of country and category, with grouping flags."""
-    cur = current_rows(spark, data_dir)
+    cur = current_rows(spark, data_dir, "country", "category")
     agg = cur.cube("country", "category").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.grouping("country").alias("_gc"),
@@ -267,7 +267,7 @@ def country_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_rank_within_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of pledged (descending) within each category; NULL pledged -> NULL rank."""
-    cur = current_rows(spark, data_dir).select("cf_id", "category", "pledged")
+    cur = current_rows(spark, data_dir, "category").select("cf_id", "category", "pledged")
     return dense_rank_within_groups(cur, ["category"], "pledged", True, "pledged_rank")
 
 
@@ -277,7 +277,7 @@ def running_pledged_by_launch_day(spark: SparkSession, data_dir: str) -> DataFra
     Days are bounded by the calendar (at most ~2.9 million between 1970 and 9999), so the
     running total runs over one small ordered table.
     """
-    cur = current_rows(spark, data_dir).where(epoch_in_range("launched_at"))
+    cur = current_rows(spark, data_dir, "launched_at").where(epoch_in_range("launched_at"))
     per_day = cur.groupBy(F.to_date(epoch_to_instant("launched_at")).alias("launch_day")).agg(
         F.coalesce(F.sum("pledged"), F.lit(0.0)).alias("day_pledged")
     )
@@ -287,7 +287,7 @@ def running_pledged_by_launch_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def average_pledge_per_backer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: backers, pledged total and pledged per backer."""
-    cur = current_rows(spark, data_dir).where(
+    cur = current_rows(spark, data_dir, "category").where(
         F.col("pledged").isNotNull() & (F.col("backers_count") > 0)
     )
     per = cur.groupBy("category").agg(
@@ -298,7 +298,9 @@ def average_pledge_per_backer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_pick_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and staff pick flag: finished, successful and success rate."""
-    cur = current_rows(spark, data_dir).where(
+    # Equal snapshots can differ in the flag: the columns before it decide which one counts.
+    earlier = ["contact_id", "company_name", "goal", "country", "currency", "launched_at", "deadline"]
+    cur = current_rows(spark, data_dir, "category", "staff_pick", *earlier).where(
         F.col("outcome").isin(FINISHED) & F.col("staff_pick").isNotNull()
     )
     per = cur.groupBy("category", "staff_pick").agg(
@@ -336,7 +338,7 @@ def approx_pledged_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10000
 ) -> DataFrame:
     """Per category: approximate median and 90th percentile of current pledged amounts."""
-    cur = current_rows(spark, data_dir).where(F.col("pledged").isNotNull())
+    cur = current_rows(spark, data_dir, "category").where(F.col("pledged").isNotNull())
     per = cur.groupBy("category").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.percentile_approx("pledged", [0.5, 0.9], accuracy).alias("_q"),
@@ -347,27 +349,21 @@ def approx_pledged_quantiles(
 def approx_heavy_contacts(
     spark: SparkSession, data_dir: str, support: float = 0.01, floor_share: float = 0.005
 ) -> DataFrame:
-    """Contacts holding at least ``support`` of the rows, found with a frequent-items sketch.
+    """Contacts holding at least ``support`` of the rows, found in one pass with a sketch.
 
-    The sketch keeps a fixed number of counters per partition (about ``2 / (support +
-    floor_share)``), so its memory does not grow with the data; the candidates it returns
-    (at most that many ids) are then counted exactly in a second pass that broadcasts that
-    bounded list. Ids with at least ``floor_share`` of the rows are reported.
+    The sketch tracks a fixed number of ids per task, so its memory does not grow with the
+    data. With ``TRACKED_ITEMS`` its counts are off by less than a thousandth of all rows; ids
+    half-way between the two shares or above are reported.
     """
-    rows = _rows(spark, data_dir).where(F.col("contact_id").isNotNull()).select("contact_id")
-    total = rows.count()
-    if total == 0:
-        return spark.createDataFrame([], "contact_id bigint, rows bigint, share double")
-    # The sketch guarantees every id above its support; running it below ``support``
-    # keeps ids exactly at the threshold while the candidate list stays bounded.
-    sketch_support = (support + floor_share) / 2
-    found = rows.stat.freqItems(["contact_id"], sketch_support).collect()[0][0]
-    candidates = spark.createDataFrame([(int(c),) for c in found], "contact_id bigint")
-    counted = rows.join(F.broadcast(candidates), "contact_id").groupBy("contact_id").agg(
-        F.count(F.lit(1)).alias("rows")
+    top = F.expr(f"approx_top_k(contact_id, {round(1 / floor_share)}, {TRACKED_ITEMS})")
+    found = (
+        _rows(spark, data_dir).where(F.col("contact_id").isNotNull())
+        .agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+        .select("total", F.inline("top"))
     )
-    return counted.where(F.col("rows") >= F.lit(floor_share * total)).select(
-        "contact_id", "rows", (F.col("rows") / F.lit(float(total))).alias("share")
+    share = F.col("count") / F.col("total")
+    return found.where(share >= (support + floor_share) / 2).select(
+        F.col("item").alias("contact_id"), F.col("count").alias("rows"), share.alias("share")
     )
 
 
@@ -379,7 +375,7 @@ def stratified_sample_campaigns(
     Each campaign gets a seeded pseudo-random key (a hash of its id); a category keeps its
     smallest keys, found with a distributed global sort rather than a per-category window.
     """
-    cur = current_rows(spark, data_dir).select("cf_id", "category")
+    cur = current_rows(spark, data_dir, "category").select("cf_id", "category")
     sizes = cur.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     keyed = cur.withColumn("_key", F.xxhash64("cf_id", F.lit(seed)))
     ranked = positions_within_groups(keyed, ["category"], [F.col("_key"), F.col("cf_id")], "_pos")

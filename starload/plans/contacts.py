@@ -7,12 +7,11 @@ source file, then source_file, then line text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import email_domain, email_key, strip_space
 from starload.operators.graph import connected_components, star_edges
-from starload.operators.ranking import positions_within_groups, with_neighbor
 from starload.operators.snapshots import (
     LINE_ORDER,
     contact_versions,
@@ -67,7 +66,7 @@ def contact_campaign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contacts_without_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known contact ids that no crowdfunding row refers to."""
     lines, rows = _read(spark, data_dir, "contact_lines", "campaign_rows")
-    used = rows.select(F.col("contact_id").alias("_used")).where(F.col("_used").isNotNull())
+    used = rows.select(F.col("contact_id").alias("_used")).where(F.col("_used").isNotNull()).distinct()
     known = known_contact_ids(lines)
     return known.join(used, F.col("contact_id").cast("bigint") == F.col("_used"), "left_anti")
 
@@ -106,33 +105,27 @@ def contacts_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where(F.col("contacts") >= 2)
 
 
-def _line_order() -> list:
-    return [F.col(c).asc_nulls_first() for c in LINE_ORDER]
-
-
 def contact_history(versions: DataFrame) -> DataFrame:
     """Slowly changing history (type 2) from parsed, timed contact lines.
 
     A version starts at a line whose (first_name, last_name, email) differs from the previous
     line's (NULL equals NULL). Each version is valid from its first line's time until the
-    next version starts. Neighbouring lines are found through global positions, not a
-    window per contact, so one contact with very many lines does not load one task.
+    next version starts. A contact has a few lines, one or two per export, so one shuffle by
+    contact serves all windows.
     """
+    ordered = Window.partitionBy("contact_id").orderBy(*[F.col(c).asc_nulls_first() for c in LINE_ORDER])
     lines = versions.select("contact_id", *LINE_ORDER, *VERSION_FIELDS)
-    linked = with_neighbor(lines, ["contact_id"], _line_order(), VERSION_FIELDS, -1, "prev_")
-    changed = ~F.col("prev_exists")
-    for c in VERSION_FIELDS:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    starts = linked.where(changed).select("contact_id", *LINE_ORDER, *VERSION_FIELDS)
-    numbered = positions_within_groups(starts, ["contact_id"], _line_order(), "_v")
-    closed = with_neighbor(numbered, ["contact_id"], _line_order(), ["line_time"], 1, "next_")
-    return closed.select(
+    values = F.struct(*VERSION_FIELDS)
+    linked = lines.withColumn("_before", F.lag(values).over(ordered))
+    starts = linked.where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    following = F.lead(F.struct("line_time")).over(ordered)
+    return starts.select(
         "contact_id",
-        (F.col("_v") + 1).cast("int").alias("version"),
+        F.row_number().over(ordered).alias("version"),
         *VERSION_FIELDS,
         F.col("line_time").alias("valid_from"),
-        F.col("next_line_time").alias("valid_to"),
-        (~F.col("next_exists")).alias("is_current"),
+        following["line_time"].alias("valid_to"),
+        following.isNull().alias("is_current"),
     )
 
 

@@ -1,8 +1,9 @@
 """The daily run: ingest every feed's new files, then rebuild the star schema.
 
-Ingestion lands and records new files per feed against each feed's own manifest mark;
-the star schema is then fully refreshed from the landed crowdfunding rows and contact
-lines. The result summarises both steps as ``step, name, row_count``.
+Ingestion lands and records new files per feed against each feed's own manifest mark.
+The star schema is then fully refreshed from the rows already loaded and from everything in
+the landing area, so newly landed files take part at once and a rerun doesn't repeat them.
+The result summarises both steps as ``step, name, row_count``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from starload.plans.ingest import ingest_feeds
 from starload.plans.star_schema import build_star_schema
 from starload.session import fresh_dir
+from starload.sources.landed import landed_campaign_rows, landed_contact_lines
 from starload.sources.tables import read_table
 
 
@@ -24,9 +26,10 @@ def daily_ingest_and_build(spark: SparkSession, data_dir: str, work_dir: str | N
         F.lit("ingest").alias("step"),
         F.concat_ws(":", "folder", "status").alias("name"),
     ).agg(F.count(F.lit(1)).alias("row_count"))
+    landing = f"{work}/landing"
     tables = build_star_schema(
-        read_table(spark, data_dir, "campaign_rows"),
-        read_table(spark, data_dir, "contact_lines"),
+        read_table(spark, data_dir, "campaign_rows").unionByName(landed_campaign_rows(spark, landing)),
+        read_table(spark, data_dir, "contact_lines").unionByName(landed_contact_lines(spark, landing)),
         f"{work}/star",
     )
     built = spark.createDataFrame(

@@ -12,8 +12,9 @@ A run, for every feed folder:
    from the executors, and only when every copy succeeded
 5. appends the landed and superseded rows to the feed's manifest.
 
-Failed files are not recorded, so the next run selects them again. A rerun after a stop
-before step 5 copies the same bodies to the same keys and then records them once.
+Failed files are not recorded. They are listed in the feed's retry table, written before its
+manifest, so the next run selects them again even if the mark has passed them. A rerun after a
+stop before step 5 copies the same bodies to the same keys and then records them once.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from starload.functions import object_key, valid_utf8
 from starload.operators.files import (
     LISTING_COLUMNS,
-    after_mark,
     distinct_files,
+    filter_files,
     manifest_marks,
     newest_per_name,
     not_recorded,
@@ -33,6 +34,8 @@ from starload.operators.files import (
 )
 from starload.session import cut_lineage, fresh_dir, pin_utc, session_conf
 from starload.sources.files import land_bodies, read_manifest, scan_file_sizes
+from starload.sources.manifests import manifest_in_force
+from starload.sources.sinks import append_parquet
 from starload.sources.tables import read_table, table_path
 
 # File bodies per Arrow batch sent to a copy task.
@@ -45,12 +48,15 @@ def plan_ingest(
     history: DataFrame,
     folders: list[str] | None = None,
     select: str = "mark",
+    retries: DataFrame | None = None,
 ) -> DataFrame:
     """Status of every selected file: ``id, name, createdTime, mimeType, folder, status``.
 
     ``status`` is 'landed', 'superseded' (good, but a newer file of the same name wins) or
     'failed' (no body, or a body that is not valid UTF-8). Folders never affect each
-    other's marks or name conflicts.
+    other's marks or name conflicts. ``retries`` (``folder, id``) names files that failed in
+    earlier runs: those not recorded since are selected whatever the mark. An older file that
+    lands late never replaces a newer one of the same name.
     """
     if select not in ("mark", "unseen"):
         raise ValueError(f"select must be 'mark' or 'unseen', not {select!r}")
@@ -60,22 +66,23 @@ def plan_ingest(
         files = files.where(F.col("folder").isin(folders))
         recorded = recorded.where(F.col("folder").isin(folders))
 
+    late = select == "unseen" or retries is not None
     if select == "mark":
-        selected = after_mark(files, manifest_marks(recorded))
+        selected = filter_files(files, after=manifest_marks(recorded))
+        if retries is not None:
+            waiting = not_recorded(retries.select("folder", "id").distinct(), recorded)
+            selected = selected.unionByName(files.join(waiting, ["folder", "id"], "left_semi")).distinct()
     else:
         selected = not_recorded(files, recorded)
 
-    # Validate only the bodies of selected files: join first, then look at the bytes.
-    checked = (
-        selected.join(bodies.select("id", "content"), "id", "left")
-        .withColumn("_good", F.coalesce(valid_utf8("content"), F.lit(False)))
-        .drop("content")
-    )
+    # Bodies are checked where they are read; only the verdicts are shuffled.
+    verdicts = bodies.select("id", valid_utf8("content").alias("_good"))
+    checked = selected.join(verdicts, "id", "left").withColumn("_good", F.coalesce("_good", F.lit(False)))
 
-    # Candidates for each landed object: the good selected files, plus (for 'unseen') the
-    # recorded files, so a late, older file never replaces a newer landed object.
+    # Candidates for each landed object: the good selected files, plus, where older files can
+    # be selected, the recorded files.
     pool = checked.where("_good").select("folder", "name", "instant", "id")
-    if select == "unseen":
+    if late:
         pool = pool.unionByName(recorded.select("folder", "name", "instant", "id"))
     winners = pool.groupBy("folder", "name").agg(
         F.max(F.struct("instant", "id"))["id"].alias("id")
@@ -96,10 +103,12 @@ def execute_ingest(
     bodies: DataFrame,
     landing_root: str,
     manifest_paths: dict[str, str],
+    retry_paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Copy the landed bodies of ``plan``, then append recorded rows per feed manifest.
 
-    ``manifest_paths`` maps each folder to the manifest table its rows are appended to.
+    ``manifest_paths`` maps each folder to the manifest table its rows are appended to,
+    ``retry_paths`` to the table that its failed files are appended to.
     Returns the materialised plan. Nothing is written when no file is selected, and no
     manifest changes unless every copy succeeded.
     """
@@ -111,18 +120,20 @@ def execute_ingest(
     landed = plan.where(F.col("status") == "landed").join(bodies, "id").select(
         "id", object_key("folder", "name").alias("object_key"), "content"
     )
-    parallelism = spark.sparkContext.defaultParallelism
-    copies = land_bodies(landed, landing_root, partitions=parallelism)
+    copies = land_bodies(landed, landing_root)
     # Any failed copy raises here, before a single manifest row is written. Bodies are
     # whole files, so they go to the copy tasks in small Arrow batches.
     with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BODY_BATCH_ROWS)):
         copies.agg(F.count(F.lit(1)), F.sum("bytes_written")).collect()
 
+    failed = plan.where(F.col("status") == "failed").select(*LISTING_COLUMNS)
     recorded = plan.where(F.col("status").isin("landed", "superseded")).select(*LISTING_COLUMNS)
-    for folder, path in manifest_paths.items():
-        rows = recorded.where(F.col("folder") == folder)
-        if not rows.isEmpty():
-            rows.write.mode("append").parquet(path)
+    # The retry tables come first: once a mark moves on, nothing else remembers a failed file.
+    for rows, paths in ((failed, retry_paths or {}), (recorded, manifest_paths)):
+        for folder, path in paths.items():
+            own = rows.where(F.col("folder") == folder)
+            if not own.isEmpty():
+                append_parquet(own, manifest_in_force(path))
     return plan
 
 
@@ -146,7 +157,8 @@ def ingest_feeds(
     """Ingest the given feed folders (all configured feeds when None) of a data folder.
 
     History is the recorded manifest table of the data folder plus anything earlier runs
-    appended below ``work_dir/manifests``; new objects land below ``work_dir/landing``.
+    appended below ``work_dir/manifests``; new objects land below ``work_dir/landing``. Files
+    that failed are remembered below ``work_dir/retries``.
     """
     pin_utc(spark)
     work = work_dir.rstrip("/")
@@ -157,8 +169,11 @@ def ingest_feeds(
     history = read_manifest(spark, [table_path(data_dir, "landed_manifest"), *manifests.values()])
     listing = read_table(spark, data_dir, "drive_files")
     bodies = read_table(spark, data_dir, "file_bodies")
-    plan = plan_ingest(listing, bodies, history, list(manifests), select)
-    return execute_ingest(plan, bodies, f"{work}/landing", manifests)
+    retry_paths = feed_manifest_paths(feeds, f"{work}/retries")
+    retries = read_manifest(spark, list(retry_paths.values()))
+    waiting = None if retries.isEmpty() else retries
+    plan = plan_ingest(listing, bodies, history, list(manifests), select, waiting)
+    return execute_ingest(plan, bodies, f"{work}/landing", manifests, retry_paths)
 
 
 def incremental_ingest(

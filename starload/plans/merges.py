@@ -17,7 +17,7 @@ from starload.operators.latest import last_per_key
 from starload.operators.snapshots import LINE_ORDER, SNAPSHOT_ORDER
 from starload.plans.star_schema import PATH_COLUMN, build_campaign_fact
 from starload.session import cut_lineage
-from starload.sources.sinks import append_parquet
+from starload.sources.sinks import append_parquet, read_or_empty
 
 CAMPAIGN_STATE_COLUMNS = ["cf_id", "source_file", "snapshot_time", "pledged", "backers_count", "outcome"]
 
@@ -119,9 +119,17 @@ def append_campaign_facts(
 
     New category and subcategory values are appended to the dimension tables (old keys
     never change), the new rows' fact records are built against the extended dimensions
-    and appended to the fact table. Returns the whole fact table after the load.
+    and appended to the fact table. The source files of each load are recorded beside the fact
+    table (``<fact_path>.loaded``) and skipped when they come again. Returns the whole fact
+    table after the load.
     """
     spark = rows.sparkSession
+    loaded_path = f"{fact_path.rstrip('/')}.loaded"
+    loaded = read_or_empty(spark, loaded_path, "source_file string")
+    rows = rows.join(loaded, "source_file", "left_anti").select(*rows.columns)
+    files = cut_lineage(rows.select("source_file").distinct())
+    if files.isEmpty():
+        return spark.read.parquet(fact_path)
     for path, key, id_col, prefix, split in (
         (category_path, "category", "category_id", "cat", category_of),
         (subcategory_path, "subcategory", "subcategory_id", "subcat", subcategory_of),
@@ -131,4 +139,5 @@ def append_campaign_facts(
     category = spark.read.parquet(category_path)
     subcategory = spark.read.parquet(subcategory_path)
     append_parquet(build_campaign_fact(rows, category, subcategory), fact_path)
+    append_parquet(files, loaded_path)
     return spark.read.parquet(fact_path)

@@ -16,11 +16,11 @@ from starload.functions import (
     category_of,
     is_record_line,
     subcategory_of,
-    unwrap_csv_quotes,
     with_contact_fields,
 )
+from starload.plans.star_schema import load_campaigns
 from starload.session import fresh_dir, pin_utc
-from starload.sources.sinks import write_and_reload, write_parquet
+from starload.sources.sinks import write_and_reload
 from starload.sources.tables import read_table
 
 
@@ -62,8 +62,7 @@ def contact_line_problems(lines: DataFrame) -> DataFrame:
     when email is missing or null.
     """
     records = with_contact_fields(lines.where(is_record_line("line")))
-    parsed = F.try_parse_json(unwrap_csv_quotes("line"))
-    is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
+    is_object = F.col("is_object")
     rules = {
         "bad_contact_id": is_object & F.col("contact_id").isNull(),
         "no_email": is_object & F.col("email").isNull(),
@@ -76,12 +75,15 @@ def contact_line_problems(lines: DataFrame) -> DataFrame:
 def campaign_row_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write failing crowdfunding rows with reasons to a quarantine table and passing rows
-    to the clean table the fact load reads; return the quarantine table."""
+    """Quarantine failing crowdfunding rows with their reasons and load the passing ones.
+
+    The fact and its dimensions below ``out_dir/star`` hold the passing rows only. Returns the
+    quarantine table.
+    """
     pin_utc(spark)
     out = (out_dir or fresh_dir(spark, "campaign_quality")).rstrip("/")
     checked = campaign_row_problems(read_table(spark, data_dir, "campaign_rows"))
-    write_parquet(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out}/passed")
+    load_campaigns(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out}/star")
     failed = checked.where(F.size("reasons") > 0).select("cf_id", "source_file", "reasons")
     return write_and_reload(failed, f"{out}/quarantine")
 

@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.session import pin_utc
+from starload.sources.manifests import manifest_in_force, missing_path
 from starload.sources.tables import LISTING_SCHEMA, schema_of
+from starload.sources.versions import storage_opener
 
 LANDED_SCHEMA = schema_of("id string, object_key string, bytes_written bigint")
 
@@ -41,6 +44,7 @@ def scan_file_listing(spark: SparkSession, path: str, recursive: bool = True) ->
     folder's name the folder. Only file metadata is projected, so no body is read.
     Note that the listing skips empty files and names starting with '_' or '.'.
     """
+    pin_utc(spark)
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())
@@ -100,9 +104,9 @@ def read_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parts = []
     for path in paths:
         try:
-            parts.append(spark.read.schema(LISTING_SCHEMA).parquet(path))
+            parts.append(spark.read.schema(LISTING_SCHEMA).parquet(manifest_in_force(path)))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not missing_path(err):
                 raise
     if not parts:
         return spark.createDataFrame([], LISTING_SCHEMA)
@@ -113,10 +117,10 @@ def read_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _copy_partition(root_uri: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
+    storage = storage_opener()
 
-        filesystem, root = pafs.FileSystem.from_uri(root_uri)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = storage(root_uri)
         for pdf in batches:
             written = []
             for key, content in zip(pdf["object_key"], pdf["content"]):
@@ -137,15 +141,13 @@ def _copy_partition(root_uri: str):
     return run
 
 
-def land_bodies(files: DataFrame, root_uri: str, partitions: int | None = None) -> DataFrame:
+def land_bodies(files: DataFrame, root_uri: str) -> DataFrame:
     """Copy ``files[id, object_key, content]`` to ``<root_uri>/<object_key>``.
 
     Returns ``id, object_key, bytes_written`` (lazily; run an action to copy). Object keys
-    must be unique. ``partitions`` spreads the copies over that many tasks.
+    must be unique. Bodies are copied by the tasks that hold them.
     """
     staged = files.select("id", "object_key", "content")
-    if partitions:
-        staged = staged.repartition(partitions, "object_key")
     return staged.mapInPandas(_copy_partition(root_uri.rstrip("/")), LANDED_SCHEMA)
 
 
@@ -170,10 +172,11 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files with a header; doubled quotes are escapes and values may span lines.
 
-    Without a schema the column types are inferred (an extra pass over the data).
+    Without a schema the column types are inferred (an extra pass over the data). ``options``
+    override the defaults: with ``multiLine="false"`` large files are split over tasks, which
+    needs values without line breaks.
     """
-    reader = spark.read.options(
-        header="true", escape='"', multiLine="true", enforceSchema="false", **options
-    )
+    defaults = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+    reader = spark.read.options(**(defaults | options))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

@@ -47,12 +47,17 @@ def _export_parser(columns: dict[str, str]):
     workers by value: executors need no copy of this package installed."""
     import csv
     import io
+    import re
 
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     wanted = list(columns.values())
 
     def parse(text: str) -> Iterator[list[str | None]]:
         if text.startswith("\ufeff"):
             text = text[1:]
+        # Only line feeds end a record; the csv module would also stop at a lone carriage return.
+        lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+        text = re.sub("\r(?!\n)", lone, text)
         reader = csv.reader(io.StringIO(text, newline=""))
         header = next(reader, None)
         if header is None:
@@ -62,15 +67,10 @@ def _export_parser(columns: dict[str, str]):
             out = columns.get(name)
             if out is not None and out not in position:
                 position[out] = i
-        blank = [None] * len(wanted)
-        pending = 0  # blank lines are records only when a record follows them
         for record in reader:
-            if not record:
-                pending += 1
+            if not record or (len(record) == 1 and record[0].replace(lone, "").isspace()):
                 continue
-            for _ in range(pending):
-                yield list(blank)
-            pending = 0
+            record = [value.replace(lone, "\r") for value in record]
             yield [
                 (record[position[c]] or None) if c in position and position[c] < len(record) else None
                 for c in wanted
@@ -83,7 +83,7 @@ parse_export = _export_parser(EXPORT_COLUMNS)
 parse_export.__doc__ = """Data records of one export as lists aligned with :data:`EXPORT_COLUMNS` values.
 
 A leading byte order mark is dropped; an empty field is None; a header name that is not an
-export column is ignored and a missing one gives None; empty lines at the end are no record.
+export column is ignored and a missing one gives None; blank lines are no records.
 """
 
 

@@ -82,14 +82,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one raw table of a data folder as a file stream with its declared schema.
 
-    Files named ``<name>*.parquet`` that appear in the folder later (``<name>-0002.parquet``
-    and so on) are picked up by later runs; the streaming checkpoint remembers which files
-    were already processed, so a restart adds only new input.
+    ``<name>.parquet`` may be a file or a folder of part files, as Spark writes it. Files and
+    folders named ``<name>*.parquet`` and part files that appear later are picked up by later
+    runs; the streaming checkpoint remembers which files were already processed, so a restart
+    adds only new input.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

@@ -1,4 +1,4 @@
-"""A Parquet table kept as numbered versions, one per streaming micro-batch.
+"""A Parquet table kept as numbered versions, such as one per streaming micro-batch.
 
 Version ``n`` lives at ``<root>/version=<n>`` and is complete once Spark's commit marker
 (``_SUCCESS``) is there. Writing version ``n`` again (a micro-batch re-executed after a
@@ -12,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def storage_opener():
+    """A function from a URI to ``(file system, path)`` that also knows Hadoop's ``s3a://``.
+
+    Built inside a factory so Spark ships it to the Python workers by value.
+    """
+
+    def storage(uri: str):
+        from pyarrow import fs as pafs
+
+        scheme, found, rest = uri.partition("://")
+        return pafs.FileSystem.from_uri(f"s3://{rest}" if found and scheme in ("s3a", "s3n") else uri)
+
+    return storage
+
+
 class VersionedTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -23,7 +38,7 @@ class VersionedTable:
         """Complete versions, ascending (a listing of version folders, one per batch)."""
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root)
+        filesystem, base = storage_opener()(self.root)
         info = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
         found = []
         for entry in info:

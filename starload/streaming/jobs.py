@@ -19,7 +19,9 @@ Sinks:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import CONTACT_COLUMNS, category_of, instant, is_record_line, with_contact_fields
@@ -28,12 +30,13 @@ from starload.operators.snapshots import LINE_ORDER, file_times
 from starload.plans.star_schema import CONTACTS_PARSED_SQL
 from starload.session import fresh_dir, pin_utc
 from starload.sources.tables import read_table, stream_table
-from starload.streaming.versions import VersionedTable
+from starload.sources.versions import VersionedTable
 
-# A session ends when the next file comes 30 minutes or more later. Spark merges session
-# windows that touch, so the window gap is one microsecond short of the rule's gap.
+# A session ends when the next file comes 30 minutes or more later.
 SESSION_GAP = "30 minutes"
-SESSION_WINDOW_GAP = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
+# Uploads are first counted by slots shorter than that gap, which never hold a session's end
+# and another one's start.
+SESSION_SLOT = "15 minutes"
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -99,9 +102,11 @@ def _listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.withColumn("instant", instant("createdTime")).dropDuplicates(["id"])
 
 
-def _complete_to_versions(agg: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def _complete_to_versions(
+    agg: DataFrame, table: VersionedTable, checkpoint: str, final: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.write(final(batch), batch_id)
 
     run_available(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
@@ -125,23 +130,32 @@ def stream_upload_counts_hourly(spark: SparkSession, data_dir: str, work_dir: st
     return table.read(spark, counts.schema)
 
 
+def sessions_of_slots(slots: DataFrame) -> DataFrame:
+    """Sessions from ``folder, first, last, files`` of time slots: a feed has few slots a day."""
+    ordered = Window.partitionBy("folder").orderBy("first")
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    before = F.lag("last").over(ordered)
+    starts = F.when(before.isNull() | (F.col("first") >= before + gap), 1).otherwise(0)
+    numbered = slots.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(ordered))
+    return (
+        numbered.groupBy("folder", "_session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("_last"), F.sum("files").alias("files"))
+        .select("folder", "session_start", (F.col("_last") + gap).alias("session_end"), "files")
+    )
+
+
 def stream_upload_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per feed, sessions of uploads separated by at least 30 quiet minutes."""
     work = _dirs(spark, "stream_sessions", work_dir)
-    sessions = (
+    slots = (
         _listing_stream(spark, data_dir)
-        .groupBy("folder", F.session_window("instant", SESSION_WINDOW_GAP).alias("s"))
-        .agg(F.count(F.lit(1)).alias("files"), F.max("instant").alias("_last"))
-        .select(
-            "folder",
-            F.col("s.start").alias("session_start"),
-            (F.col("_last") + F.expr(f"INTERVAL {SESSION_GAP}")).alias("session_end"),
-            "files",
-        )
+        .groupBy("folder", F.window("instant", SESSION_SLOT))
+        .agg(F.min("instant").alias("first"), F.max("instant").alias("last"), F.count(F.lit(1)).alias("files"))
+        .drop("window")
     )
     table = VersionedTable(f"{work}/table")
-    _complete_to_versions(sessions, table, f"{work}/checkpoint")
-    return table.read(spark, sessions.schema)
+    _complete_to_versions(slots, table, f"{work}/checkpoint", sessions_of_slots)
+    return table.read(spark, "folder string, session_start timestamp, session_end timestamp, files bigint")
 
 
 # ---------------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from starload.plans.daily import daily_ingest_and_build
+from starload.sources.landed import landed_campaign_rows
 from tests.conftest import data_dir
 
 
@@ -13,7 +14,13 @@ def test_daily_run(spark, scratch_dir):
     summary = {(r.step, r.name): r.row_count for r in daily_ingest_and_build(spark, data_dir("sf0.01"), work).collect()}
     built = {name: n for (step, name), n in summary.items() if step == "build"}
     assert set(built) == {"category", "subcategory", "campaign", "contacts"}
-    assert built["campaign"] == spark.read.parquet(f"{data_dir('sf0.01')}/campaign_rows.parquet").count()
+    loaded = spark.read.parquet(f"{data_dir('sf0.01')}/campaign_rows.parquet").count()
+    assert built["campaign"] > loaded  # rows of the newly landed files take part
+    landed_rows = landed_campaign_rows(spark, f"{work}/landing")
+    assert built["campaign"] == loaded + landed_rows.count()
+    fact = spark.read.parquet(f"{work}/star/campaign")
+    new = landed_rows.where("cf_id IS NOT NULL").select("cf_id").distinct()
+    assert new.join(fact, "cf_id", "left_anti").isEmpty() and not new.isEmpty()
     landed = sum(n for (step, name), n in summary.items() if step == "ingest" and name.endswith(":landed"))
     on_disk = sum(len(files) for _, _, files in os.walk(f"{work}/landing"))
     assert landed == on_disk > 0
@@ -22,9 +29,12 @@ def test_daily_run(spark, scratch_dir):
     )
     manifests = spark.read.parquet(*[f"{work}/manifests/{d}" for d in os.listdir(f"{work}/manifests")])
     assert manifests.count() == recorded
-    # A second run finds nothing new to land.
-    again = daily_ingest_and_build(spark, data_dir("sf0.01"), work).collect()
-    assert all(r.name.endswith(":failed") for r in again if r.step == "ingest")
+    # A second run lands nothing new, tries the failed files again and repeats no row.
+    again = {(r.step, r.name): r.row_count for r in daily_ingest_and_build(spark, data_dir("sf0.01"), work).collect()}
+    assert {k: n for k, n in again.items() if k[0] == "ingest"} == {
+        k: n for k, n in summary.items() if k[0] == "ingest" and k[1].endswith(":failed")
+    }
+    assert {name: n for (step, name), n in again.items() if step == "build"} == built
 
 
 def test_landing_reconciliation_after_a_run(spark, scratch_dir):

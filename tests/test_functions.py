@@ -80,6 +80,12 @@ CONTACT_LINES = [
     ('"{""contact_id"": 5, ""name"": ""Cy | Po"", ""email"": ""{x}""}"', (5, "Cy |", "| Po", "{x}")),
     ('{"contact_id": 6, "name": "", "email": ""}', (6, "", "", "")),
     ('"{""contact_id"": 7, ""name"": ""Dee', (None, None, None, None)),
+    ("{'contact_id': 1, \"name\": \"Single Quotes\"}", (None, None, None, None)),
+    ('{"contact_id": NaN, "name": "Not Number"}', (None, None, None, None)),
+    ('{"contact_id": 1, "name": "Text After"} x', (None, None, None, None)),
+    ('{"contact_id": 1, "name": "Two Objects"}, {"contact_id": 2}', (None, None, None, None)),
+    ('[{"contact_id": 1, "name": "A List"}]', (None, None, None, None)),
+    ('{"contact_id": 1, "contact_id": 9, "name": "Repeated Key"}', (9, "Repeated", "Key", None)),
     ('"{""contact_id"": 8, ""phone"": ""1"", ""email"": ""e@x""}"', (8, None, None, "e@x")),
 ]
 
@@ -90,6 +96,17 @@ def test_contact_lines(spark):
     assert got == [want for _, want in CONTACT_LINES]
 
 
+def test_quarantine_and_contacts_read_json_alike(spark):
+    from starload.plans.quality import contact_line_problems
+
+    df = spark.createDataFrame([(line, "f") for line, _ in CONTACT_LINES], "line string, source_file string")
+    reasons = {r.line: r.reasons for r in contact_line_problems(df).collect()}
+    for line, (contact_id, first, _, email) in CONTACT_LINES:
+        nothing = (contact_id, first, email) == (None, None, None)
+        expected = ["not_json"] if nothing else ["bad_contact_id"] * (contact_id is None) + ["no_email"] * (email is None)
+        assert reasons.get(line, []) == expected
+
+
 def test_record_line_filter(spark):
     df = spark.createDataFrame([("Contact export",), ("",), ('say "hi"',), (None,)], "line string")
     assert df.where(sf.is_record_line("line")).count() == 1

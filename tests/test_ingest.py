@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.plans.ingest import execute_ingest, plan_ingest
 from starload.sources.files import read_manifest
-from starload.sources.tables import BODIES_SCHEMA, LISTING_SCHEMA
+from starload.sources.tables import BODIES_SCHEMA, FEEDS_SCHEMA, LISTING_SCHEMA
 
 # The manifest's mark is 12:00:00 UTC on 2024-05-01 (all rows below are made up).
 HISTORY = [
@@ -147,11 +147,17 @@ def test_manifest_is_replaced_by_its_compacted_copy(spark, scratch_dir):
     rows = HISTORY + HISTORY + [("m1", "a2.csv", "2024-05-01T12:00:00Z", "text/csv", "feed")]
     manifest = f"{scratch_dir}/manifest"
     spark.createDataFrame(rows, LISTING_SCHEMA).write.parquet(manifest)
-    replaced = replace_with_compacted(spark, manifest)
-    got = sorted((r.id, r.name) for r in replaced.collect())
+    (report,) = replace_with_compacted(spark, manifest).collect()
+    assert report.replaced and (report.rows_before, report.rows_after) == (5, 2)
+    got = sorted((r.id, r.name) for r in read_manifest(spark, [manifest]).collect())
     assert got == [("m1", "a2.csv"), ("m2", "e.csv")]
-    kept = [d for d in os.listdir(scratch_dir) if d.startswith("manifest.replaced-")]
-    assert len(kept) == 1 and spark.read.parquet(f"{scratch_dir}/{kept[0]}").count() == 5
+    assert spark.read.parquet(manifest).count() == 5  # the old files are kept
+    # A version that a stop left without its completion marker is not in force.
+    spark.createDataFrame(HISTORY[:1], LISTING_SCHEMA).write.parquet(f"{manifest}.versions/version=2")
+    os.remove(f"{manifest}.versions/version=2/_SUCCESS")
+    assert read_manifest(spark, [manifest]).count() == 2
+    (again,) = replace_with_compacted(spark, manifest).collect()
+    assert again.replaced and (again.rows_before, again.rows_after) == (2, 2)
 
 
 def test_filter_files(tables, spark):
@@ -165,3 +171,27 @@ def test_filter_files(tables, spark):
     assert {r.id for r in filter_files(listing, folder="other").collect()} == {"o1"}
     newer = {r.id for r in filter_files(listing, folder="feed", after=marks).collect()}
     assert newer == {"n13", "d1", "d2", "bad", "nobody"}
+
+
+def test_failed_files_are_not_forgotten(spark, scratch_dir):
+    """A file that failed before a newer one landed is selected until its body is good."""
+    from starload.plans.ingest import incremental_ingest
+
+    data, work = f"{scratch_dir}/data", f"{scratch_dir}/work"
+
+    def put(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{data}/{name}.parquet")
+
+    put("feeds", [("feed", "src", "feed/", "feed.parquet", True)], FEEDS_SCHEMA)
+    put("drive_files", LISTING, LISTING_SCHEMA)
+    put("landed_manifest", HISTORY, LISTING_SCHEMA)
+    bodies = BODIES | {"nobody": b"newest"}
+    put("file_bodies", [(k, bytearray(v)) for k, v in bodies.items()], BODIES_SCHEMA)
+    first = _statuses(incremental_ingest(spark, data, "feed", work))
+    assert first["nobody"] == "landed" and first["bad"] == "failed"
+    assert _statuses(incremental_ingest(spark, data, "feed", work)) == {"bad": "failed"}
+    put("file_bodies", [(k, bytearray(v)) for k, v in (bodies | {"bad": b"good now"}).items()], BODIES_SCHEMA)
+    assert _statuses(incremental_ingest(spark, data, "feed", work)) == {"bad": "landed"}
+    assert _statuses(incremental_ingest(spark, data, "feed", work)) == {}
+    recorded = [r.id for r in read_manifest(spark, [f"{work}/manifests/feed.parquet"]).collect()]
+    assert sorted(recorded) == ["bad", "d1", "d2", "n13", "nobody"]

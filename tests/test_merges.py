@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starload.plans.merges import append_campaign_facts, merge_campaigns
+from starload.plans.merges import append_campaign_facts, merge_campaigns, merge_contacts
 from starload.plans.star_schema import build_campaign_fact, build_category_dim, build_subcategory_dim
 from starload.sources.sinks import write_and_reload
 from starload.sources.tables import CAMPAIGN_ROWS_SCHEMA
@@ -32,6 +32,29 @@ def test_append_keeps_old_keys(spark, scratch_dir):
     }
 
 
+def test_loading_a_file_again_adds_nothing(spark, scratch_dir):
+    first = spark.createDataFrame([_row(1, "food/trucks")], CAMPAIGN_ROWS_SCHEMA)
+    later = spark.createDataFrame([_row(2, "art/zines", "crowdfunding/b.csv")], CAMPAIGN_ROWS_SCHEMA)
+    paths = [f"{scratch_dir}/{name}" for name in ("category", "subcategory", "campaign")]
+    cat = write_and_reload(build_category_dim(first), paths[0])
+    sub = write_and_reload(build_subcategory_dim(first), paths[1])
+    write_and_reload(build_campaign_fact(first, cat, sub), paths[2])
+    for _ in range(2):
+        fact = append_campaign_facts(later, *paths)
+        assert sorted(r.cf_id for r in fact.collect()) == [1, 2]
+
+
+def test_contact_merge_is_idempotent(spark):
+    cols = "contact_id int, first_name string, last_name string, email string, line_time timestamp, source_file string, line string"
+    old = spark.createDataFrame([(1, "Ana", "Silva", "a@x", None, "a", "l1"), (2, "Bo", "Li", None, None, "a", "l2")], cols)
+    new = spark.createDataFrame([(2, "Bo", "Li", "b@x", None, "b", "l3"), (3, "Cy", "Po", None, None, "b", "l4")], cols)
+    merged = merge_contacts(old, new)
+    assert {r.contact_id: r.action for r in merged.collect()} == {1: "unchanged", 2: "updated", 3: "inserted"}
+    again = merge_contacts(merged.drop("action"), new)
+    assert {r.action for r in again.collect()} == {"unchanged"}
+    assert again.drop("action").exceptAll(merged.drop("action")).isEmpty()
+
+
 def test_campaign_merge_actions(spark):
     cols = "cf_id bigint, source_file string, snapshot_time timestamp, pledged double, backers_count bigint, outcome string"
     existing = spark.createDataFrame(

@@ -59,7 +59,7 @@ def test_topics_cover_campaigns(spark):
 def test_near_duplicates_recall(spark):
     got = models.blurb_near_duplicates(spark, SF).toPandas()
     words = (
-        campaigns.current_rows(spark, SF, with_blurb=True)
+        campaigns.current_rows(spark, SF, "blurb")
         .select("cf_id", word_set("blurb").alias("words"))
         .where(F.size("words") >= 5)
         .toPandas()
@@ -108,7 +108,7 @@ def test_heavy_contacts(spark):
 
 
 def test_pledged_quantiles(spark):
-    cur = campaigns.current_rows(spark, SF).where(F.col("pledged").isNotNull()).select("category", "pledged").toPandas()
+    cur = campaigns.current_rows(spark, SF, "category").where(F.col("pledged").isNotNull()).select("category", "pledged").toPandas()
     got = campaigns.approx_pledged_quantiles(spark, SF).toPandas()
     for row in got.itertuples():
         values = np.sort(cur[cur.category.isna()].pledged.values if row.category is None else cur[cur.category == row.category].pledged.values)
@@ -124,7 +124,7 @@ def test_pledged_quantiles(spark):
 def test_stratified_sample(spark):
     first = campaigns.stratified_sample_campaigns(spark, SF, seed=3).toPandas()
     again = campaigns.stratified_sample_campaigns(spark, SF, seed=3).toPandas()
-    sizes = campaigns.current_rows(spark, SF).groupBy("category").count().toPandas()
+    sizes = campaigns.current_rows(spark, SF, "category").groupBy("category").count().toPandas()
     assert sorted(first.cf_id) == sorted(again.cf_id)
     assert first.cf_id.is_unique
     for row in sizes.itertuples():

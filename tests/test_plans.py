@@ -57,18 +57,26 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(category_subcategory)]" in text
 
 
-def test_histories_use_no_per_key_window(spark):
+def test_histories_shuffle_rows_once(spark):
+    from starload.operators.snapshots import contact_versions
     from starload.plans import campaigns, contacts
 
-    for df in (
-        campaigns.campaign_status_history(spark, SF),
-        campaigns.pledged_delta_between_snapshots(spark, SF),
-        contacts.contacts_scd2_history(spark, SF),
+    versions = contact_versions(read_table(spark, SF, "contact_lines"), read_table(spark, SF, "drive_files"))
+    for df, key in (
+        (campaigns.campaign_status_history(spark, SF), "cf_id"),
+        (campaigns.pledged_delta_between_snapshots(spark, SF), "cf_id"),
+        (contacts.contact_history(versions), "contact_id"),
     ):
-        # The only window allowed is the running sum over per-partition row counts.
-        windows = [b for b in plan_text(df).split("\n\n") if b.split("\n")[0].endswith(" Window")]
-        for block in windows:
-            assert "Input [2]: [_part" in block
+        assert plan_text(df).count(f"Arguments: hashpartitioning({key}#") == 1
+
+
+def test_reports_read_only_their_columns(spark):
+    from starload.plans import campaigns
+
+    text = plan_text(campaigns.success_rate_by_category(spark, SF))
+    (schema,) = [line for line in text.splitlines() if "ReadSchema" in line and "cf_id" in line]
+    read = {field.split(":")[0] for field in schema.split("struct<")[1].rstrip(">").split(",")}
+    assert read == {"cf_id", "source_file", "pledged", "backers_count", "outcome", "category_subcategory"}
 
 
 def test_current_snapshot_does_not_shuffle_blurbs(spark):

@@ -35,6 +35,13 @@ def test_parse_export_rules():
     assert b[0][1] is None
 
 
+def test_records_end_at_line_feeds_only():
+    long = "x" * 200_000
+    text = f'cf_id,blurb,company_name\r\n1,one\rtwo,"a\rb\r\nc"\n\n  \n2,{long},\r\n'
+    got = [(r[0], r[3], r[2]) for r in parse_export(text)]
+    assert got == [("1", "one\rtwo", "a\rb\r\nc"), ("2", long, None)]
+
+
 def test_parse_landed_exports_on_spark(spark):
     bodies = spark.createDataFrame(
         [("a", bytearray(BODY_A.encode())), ("b", bytearray(BODY_B.encode())), ("bad", bytearray(b"\xe9,x"))],
@@ -56,7 +63,7 @@ def test_listing_and_copy_round_trip(spark, scratch_dir):
         "id string, object_key string, content binary",
     )
     root = f"{scratch_dir}/landing"
-    written = {r.id: r.bytes_written for r in land_bodies(files, root, partitions=2).collect()}
+    written = {r.id: r.bytes_written for r in land_bodies(files.repartition(2), root).collect()}
     assert written == {"f1": 8, "f2": 3, "f3": 2}
     assert sorted(os.listdir(f"{root}/feed")) == ["a.csv", "sub.txt"]
 

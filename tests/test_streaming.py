@@ -107,3 +107,36 @@ def test_listing_streams_take_late_files(spark, scratch_dir, job, sql):
     job(spark, folder, work).count()
     pq.write_table(table.filter(late), f"{folder}/drive_files-0002.parquet")
     assert_same(job(spark, folder, work), sql, SOURCE)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.stream_ingest_campaigns, jobs.STREAM_INGEST_CAMPAIGNS_SQL),
+        (jobs.stream_ingest_contacts, jobs.STREAM_INGEST_CONTACTS_SQL),
+        (jobs.stream_campaign_dedup, jobs.STREAM_CAMPAIGN_DEDUP_SQL),
+        (jobs.stream_upload_counts_hourly, jobs.STREAM_UPLOAD_COUNTS_HOURLY_SQL),
+        (jobs.stream_upload_sessions, jobs.STREAM_UPLOAD_SESSIONS_SQL),
+        (jobs.stream_contacts_latest, jobs.STREAM_CONTACTS_LATEST_SQL),
+        (jobs.stream_category_pledge_totals, jobs.STREAM_CATEGORY_PLEDGE_TOTALS_SQL),
+    ],
+)
+def test_tables_of_several_part_files(spark, scratch_dir, job, sql):
+    """Tables written as folders of part files, another part arriving between two runs."""
+    data = f"{scratch_dir}/parts"
+    late = []
+    for name in ("drive_files", "feeds", "campaign_rows", "contact_lines"):
+        table = pq.read_table(f"{SOURCE}/{name}.parquet")
+        os.makedirs(f"{data}/{name}.parquet")
+        third = len(table) // 3
+        for k in range(3):
+            part = table.slice(k * third, third if k < 2 else None)
+            path = f"{data}/{name}.parquet/part-{k}.parquet"
+            if k == 2 and name in ("campaign_rows", "contact_lines"):
+                late.append((part, path))
+            else:
+                pq.write_table(part, path)
+    job(spark, data, f"{scratch_dir}/work").count()
+    for part, path in late:
+        pq.write_table(part, path)
+    assert_same(job(spark, data, f"{scratch_dir}/work"), sql, SOURCE)
