@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,14 +132,16 @@ def in_order(docs: DataFrame, parts: int) -> DataFrame:
     """
     ids = docs.select(F.col("doc_id").cast("double").alias("at"))
     cuts = ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.1 / parts)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    # Ranges are numbered from 1: below the first split lies nothing.
+    below = -sys.float_info.max
+    splits = [-math.inf, below, *sorted(set(cuts)), math.inf]
     ranges = Bucketizer(splits=splits, inputCol="at", outputCol="range")
     starts = sorted(r.at for r in ranges.transform(ids).groupBy("range").agg(F.min("at").alias("at")).collect())
     if not starts:
         return docs.select(F.lit(0).alias("part"), F.lit(False).alias("borrowed"), "doc_id", "text")
-    ranges = Bucketizer(splits=[-math.inf, *starts[1:], math.inf], inputCol="at", outputCol="range")
+    ranges = Bucketizer(splits=[-math.inf, below, *starts[1:], math.inf], inputCol="at", outputCol="range")
     placed = ranges.transform(docs.withColumn("at", F.col("doc_id").cast("double")))
-    own = F.col("range").cast("int")
+    own = F.col("range").cast("int") - 1
     first = F.col("at") == F.element_at(F.array(*map(F.lit, starts)), own + 1)
     before = F.pmod(own - 1, F.lit(len(starts)))
     here = F.struct(own.alias("part"), F.lit(False).alias("borrowed"))
