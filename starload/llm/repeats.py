@@ -335,7 +335,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     digests = docs.select(
         "doc_id", "tag", F.octet_length("text").cast("long").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest")
     )
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    # Read back, so that the join can split a text with very many copies over tasks.
+    firsts = cut_lineage(
+        digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    )
     copies = cut_lineage(
         digests.where(F.col("size") >= LENGTH).join(firsts, "digest").where("doc_id > first").select("doc_id", "tag", "size").distinct()
     )
