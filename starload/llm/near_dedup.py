@@ -7,8 +7,8 @@ The join works on distinct shingle sets, so copies cost one entry, and on a toke
    than a sketch are compared exactly). A short sketch of every set finds those without any
    partner, which go no further; the others get a longer one.
 2. *Groups.* Hashes are ordered by how many sets have them. The rarest of each set are enough to
-   meet every similar set in one. Each set is compared with the first set it meets at each of
-   them, and sets linked that way form groups of similar documents.
+   meet every similar set in one. Each set is compared with the most typical set it meets at each
+   of them, and sets linked that way form groups of similar documents.
 3. *Matrix.* Groups are divided into blocks, and each block's union of hashes is stored. A set
    that meets a block of another group is looked up in its union: the shared hashes bound
    what it can share with any member. Only blocks that reach the least number are opened.
@@ -112,13 +112,21 @@ def _shared_sketches(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
 
 
 def _prefixes(sketches: DataFrame) -> DataFrame:
-    """``node, size, least, token``: the rarest hashes, at one of which all similar sets meet."""
+    """``node, size, common, token``: the rarest hashes, at one of which all similar sets meet.
+
+    ``common`` is the number of a set's hashes that other sets have too, for sets longer than a
+    sketch their size.
+    """
     rarest = F.slice("tokens", F.lit(1), F.size("tokens") - F.col("least") + 1)
-    return sketches.select("node", "size", "least", F.explode(rarest).alias("token"))
+    common = F.when(F.col("size") <= LONG_SKETCH, F.size("tokens").cast("long")).otherwise(F.col("size").cast("long"))
+    return sketches.select("node", "size", common.alias("common"), F.explode(rarest).alias("token"))
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
+def _can_match(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
+    """Whether two sets are similar if they share all that either has in common with others."""
+    fit = 100 * F.least(size_a, size_b) >= SIMILAR_PERCENT * F.greatest(size_a, size_b)
+    both = F.col(size_a) + F.col(size_b)
+    return fit & ((100 + SIMILAR_PERCENT) * F.least(common_a, common_b) >= SIMILAR_PERCENT * both)
 
 
 def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -134,12 +142,19 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(connected_components(nodes, links))
 
 
-def _first_met(prefixes: DataFrame) -> DataFrame:
-    """Each set with the first set of fitting size class at each of its rarest hashes."""
-    firsts = prefixes.groupBy("token").agg(F.min(F.struct("node", "size")).alias("first"))
+def _typical_met(prefixes: DataFrame) -> DataFrame:
+    """Each set with the most typical set at each of its rarest hashes, if they can match.
+
+    Edits make hashes that no other set has. The text that many copies were made from has the
+    fewest of them.
+    """
+    own = (1 - F.col("common") / F.col("size")).alias("own")
+    firsts = cut_lineage(
+        prefixes.groupBy("token").agg(F.min(F.struct(own, "node", "size", "common")).alias("first"))
+    )
     return (
         prefixes.join(firsts, "token")
-        .where((F.col("node") != F.col("first.node")) & _sizes_fit("size", "first.size"))
+        .where((F.col("node") != F.col("first.node")) & _can_match("size", "common", "first.size", "first.common"))
         .select(F.col("node").alias("src"), F.col("first.node").alias("dst"))
         .distinct()
     )
@@ -158,11 +173,11 @@ def _pairs_across(sketches: DataFrame, groups: DataFrame) -> DataFrame:
         .select("token")
     )
     placed = placed.join(meeting, "token")
-    queries = placed.select("token", F.col("node").alias("src"), F.col("size").alias("own_size"), F.col("component").alias("own"))
-    members = placed.select("token", F.col("node").alias("dst"), "size", "component", "block")
+    queries = placed.select("token", F.col("node").alias("src"), F.col("size").alias("its_size"), F.col("common").alias("its_common"), F.col("component").alias("its"))
+    members = placed.select("token", F.col("node").alias("dst"), "size", "common", "component", "block")
     met = cut_lineage(
         queries.join(members, "token")
-        .where((F.col("own") < F.col("component")) & _sizes_fit("own_size", "size"))
+        .where((F.col("its") < F.col("component")) & _can_match("its_size", "its_common", "size", "common"))
         .select("src", "component", "block", "dst")
         .distinct()
     )
@@ -215,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     long = full.select("node", F.size("shingles").alias("size"), F.slice("shingles", 1, LONG_SKETCH).alias("sketch"))
     sketches = cut_lineage(_shared_sketches(long, "sketch", LONG_SHARED))
     nodes = sketches.select("node")
-    links = cut_lineage(_verified(_first_met(_prefixes(sketches)), full))
+    links = cut_lineage(_verified(_typical_met(_prefixes(sketches)), full))
     groups = _groups(nodes, links)
     across = cut_lineage(_verified(_pairs_across(sketches, groups), full))
     if not across.isEmpty():
