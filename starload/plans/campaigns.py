@@ -30,7 +30,8 @@ from starload.operators.ranking import (
     top_k_per_group,
 )
 from starload.operators.snapshots import SNAPSHOT_ORDER, campaign_snapshots, current_campaigns
-from starload.session import pin_utc
+from starload.session import fresh_dir, pin_utc
+from starload.sources.sinks import write_and_reload
 from starload.sources.tables import read_table
 
 PATH_COLUMN = "category_subcategory"
@@ -121,6 +122,33 @@ def pledged_delta_between_snapshots(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def campaign_month_end_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what each category held at every month's end, as known from the exports by then.
+
+    A campaign's last snapshot of a month stands until the month of its next one, so its rows
+    are repeated for the months between and summed up per month and category.
+    """
+    snaps = campaign_snapshots(
+        _rows(spark, data_dir).select("cf_id", *[c for c in SNAPSHOT_ORDER if c != "snapshot_time"], PATH_COLUMN),
+        read_table(spark, data_dir, "drive_files"),
+    ).where(F.col("snapshot_time").isNotNull())
+    start = F.trunc("snapshot_time", "month").alias("start")
+    monthly = snaps.groupBy("cf_id", start).agg(F.max(F.struct(*SNAPSHOT_ORDER, PATH_COLUMN)).alias("last"))
+    newest = snaps.agg(F.trunc(F.max("snapshot_time"), "month").alias("newest"))  # one row
+    following = F.lead("start").over(Window.partitionBy("cf_id").orderBy("start"))
+    until = F.coalesce(F.add_months(following, -1), F.col("newest"))
+    standing = monthly.crossJoin(F.broadcast(newest)).withColumn("until", until).select(
+        F.explode(F.sequence("start", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), "last.*"
+    )
+    table = standing.groupBy(F.date_format("month", "yyyy-MM").alias("month"), category_of(PATH_COLUMN).alias("category")).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.count_if(F.col("outcome") == "live").alias("live"),
+        F.count_if(F.col("outcome") == "successful").alias("successful"),
+        F.sum("pledged").alias("pledged_total"),
+    )
+    return write_and_reload(table, out_dir or fresh_dir(spark, "month_ends"))
+
+
 def campaign_conflicting_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns whose snapshots disagree on company, category path or blurb (NULL a value).
 
@@ -568,3 +596,18 @@ WITH n AS (
 SELECT normalized_path, count(DISTINCT category_subcategory) AS spellings, count(*) AS rows
 FROM n GROUP BY normalized_path HAVING count(DISTINCT category_subcategory) > 1
 """
+
+CAMPAIGN_MONTH_END_SNAPSHOTS_SQL = f"""
+WITH {SNAPSHOTS_CTE},
+timed AS (SELECT * FROM snaps WHERE snapshot_time IS NOT NULL),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(snapshot_time)), date_trunc('month', max(snapshot_time)),
+                                         INTERVAL 1 MONTH)) AS month FROM timed),
+held AS (SELECT m.month, t.* FROM months m JOIN timed t ON t.snapshot_time < m.month + INTERVAL 1 MONTH
+         QUALIFY row_number() OVER (PARTITION BY m.month, t.cf_id ORDER BY snapshot_time DESC, source_file DESC NULLS LAST,
+           pledged DESC NULLS LAST, backers_count DESC NULLS LAST, outcome DESC NULLS LAST,
+           category_subcategory DESC NULLS LAST) = 1)
+SELECT strftime(month, '%Y-%m') AS month, {_CAT} AS category, count(*) AS campaigns,
+       count(*) FILTER (outcome = 'live') AS live, count(*) FILTER (outcome = 'successful') AS successful,
+       sum(pledged) AS pledged_total
+FROM held GROUP BY ALL
+"""

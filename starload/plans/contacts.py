@@ -17,6 +17,7 @@ from starload.operators.snapshots import (
     contact_versions,
     current_contacts,
     parsed_contact_lines,
+    with_file_time,
 )
 from starload.plans.quality import contact_line_problems
 from starload.plans.star_schema import CONTACTS_PARSED_SQL
@@ -137,6 +138,29 @@ def contacts_scd2_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_and_reload(history, out)
 
 
+def contact_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign row with the version of its contact that was current when it was exported.
+
+    A contact's few versions travel together, so the rows are joined once and keep their number.
+    """
+    rows, lines, listing = _read(spark, data_dir, "campaign_rows", "contact_lines", "drive_files")
+    history = contact_history(contact_versions(lines, listing))
+    versions = cut_lineage(
+        history.groupBy(F.col("contact_id").cast("bigint").alias("contact_id")).agg(
+            F.sort_array(F.collect_list(F.struct("version", "valid_from", *VERSION_FIELDS))).alias("versions")
+        )
+    )
+    begun = F.filter(
+        "versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= F.col("snapshot_time"))
+    )
+    dated = with_file_time(rows.select("cf_id", "source_file", "contact_id"), listing, "snapshot_time")
+    current = F.when(F.col("snapshot_time").isNotNull(), F.try_element_at(begun, F.lit(-1)))
+    linked = dated.join(versions, "contact_id", "left").withColumn("current", current)
+    return linked.select(
+        "cf_id", "source_file", "contact_id", "snapshot_time", *[f"current.{c}" for c in ("version", *VERSION_FIELDS)]
+    )
+
+
 def contact_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record-like lines that do not yield a usable contact, with sorted reason codes."""
     (lines,) = _read(spark, data_dir, "contact_lines")
@@ -295,3 +319,17 @@ cos AS (SELECT c.component_id, count(DISTINCT l.co) AS companies FROM l JOIN com
 SELECT comp.contact_id, comp.component_id, sizes.contacts, cos.companies
 FROM comp JOIN sizes USING (component_id) JOIN cos USING (component_id)
 """
+
+CONTACT_FACT_LINKS_SQL = f"""
+WITH h AS ({CONTACTS_SCD2_HISTORY_SQL}),
+times AS (SELECT folder || '/' || name AS source_file, max(CAST(createdTime AS TIMESTAMP)) AS snapshot_time
+          FROM drive_files GROUP BY 1),
+r AS (SELECT row_number() OVER () AS row_no, cf_id, source_file, contact_id, snapshot_time
+      FROM campaign_rows LEFT JOIN times USING (source_file)),
+v AS (SELECT r.row_no, max_by(h, h.version) AS h
+      FROM r JOIN h ON h.contact_id = r.contact_id AND (h.valid_from IS NULL OR h.valid_from <= r.snapshot_time)
+      WHERE r.snapshot_time IS NOT NULL GROUP BY 1)
+SELECT cf_id, source_file, contact_id, snapshot_time, v.h.version AS version, v.h.first_name AS first_name,
+       v.h.last_name AS last_name, v.h.email AS email
+FROM r LEFT JOIN v USING (row_no)
+"""
