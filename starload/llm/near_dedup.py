@@ -166,38 +166,46 @@ def _pairs_across(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_SETS))
     blocks = groups.join(counts, "component").select("node", "component", block.alias("block"))
     placed = cut_lineage(_prefixes(sketches).join(blocks, "node"))
-    meeting = (
-        placed.groupBy("token")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("token")
+    # The matrix: which blocks have a set with this hash among its rarest, and of what sizes.
+    matrix = placed.groupBy("token", "component", "block").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("common").alias("most")
     )
-    placed = placed.join(meeting, "token")
-    queries = placed.select("token", F.col("node").alias("src"), F.col("size").alias("its_size"), F.col("common").alias("its_common"), F.col("component").alias("its"))
-    members = placed.select("token", F.col("node").alias("dst"), "size", "common", "component", "block")
+    queries = placed.select(
+        "token", F.col("node").alias("src"), F.col("size").alias("its_size"),
+        F.col("common").alias("its_common"), F.col("component").alias("its"),
+    )
+    fitting = F.greatest("smallest", F.least("its_size", "largest")).alias("fitting")
     met = cut_lineage(
-        queries.join(members, "token")
-        .where((F.col("its") < F.col("component")) & _can_match("its_size", "its_common", "size", "common"))
-        .select("src", "component", "block", "dst")
+        queries.join(matrix, "token")
+        .where(F.col("its") < F.col("component"))
+        .select("src", "component", "block", "its_size", "its_common", fitting, "smallest", "most")
+        .where(100 * F.least("its_size", "fitting") >= SIMILAR_PERCENT * F.greatest("its_size", "fitting"))
+        .where(
+            (100 + SIMILAR_PERCENT) * F.least("its_common", "most")
+            >= SIMILAR_PERCENT * (F.col("its_size") + F.col("smallest"))
+        )
+        .select("src", "component", "block", "its_size", "its_common")
         .distinct()
     )
-    opened = met.select("component", "block").distinct()
     union = (
-        blocks.join(opened, ["component", "block"], "left_semi")
+        blocks.join(met.select("component", "block").distinct(), ["component", "block"], "left_semi")
         .join(sketches.select("node", "tokens"), "node")
         .select("component", "block", F.explode("tokens").alias("token"))
         .groupBy("component", "block")
         .agg(F.collect_set("token").alias("union"))
     )
-    tokens = sketches.select(F.col("node").alias("src"), "least", "tokens")
-    bound = (
-        met.select("src", "component", "block").distinct()
-        .join(tokens, "src")
+    opened = (
+        met.join(sketches.select(F.col("node").alias("src"), "least", "tokens"), "src")
         .join(union, ["component", "block"])
         .where(F.size(F.array_intersect("tokens", "union")) >= F.col("least"))
-        .select("src", "component", "block")
+        .select("src", "component", "block", "its_size", "its_common")
+    )
+    members = placed.select("component", "block", F.col("node").alias("dst"), "size", "common").distinct()
+    return (
+        opened.join(members, ["component", "block"])
+        .where(_can_match("its_size", "its_common", "size", "common"))
+        .select("src", "dst")
     )
-    return met.join(bound, ["src", "component", "block"]).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
