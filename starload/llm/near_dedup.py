@@ -114,8 +114,8 @@ def _shared_sketches(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
 def _prefixes(sketches: DataFrame) -> DataFrame:
     """``node, size, common, token``: the rarest hashes, at one of which all similar sets meet.
 
-    ``common`` is the number of a set's hashes that other sets have too, for sets longer than a
-    sketch their size.
+    ``common`` is the number of a set's hashes that other sketches have too, for sets longer than
+    a sketch their size.
     """
     rarest = F.slice("tokens", F.lit(1), F.size("tokens") - F.col("least") + 1)
     common = F.when(F.col("size") <= LONG_SKETCH, F.size("tokens").cast("long")).otherwise(F.col("size").cast("long"))
@@ -123,10 +123,15 @@ def _prefixes(sketches: DataFrame) -> DataFrame:
 
 
 def _can_match(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
-    """Whether two sets are similar if they share all that either has in common with others."""
+    """Whether two sets are similar if they share all that either has in common with others.
+
+    What a set shares with one longer than a sketch may lie beyond that sketch, so there only the
+    sizes count.
+    """
     fit = 100 * F.least(size_a, size_b) >= SIMILAR_PERCENT * F.greatest(size_a, size_b)
     both = F.col(size_a) + F.col(size_b)
-    return fit & ((100 + SIMILAR_PERCENT) * F.least(common_a, common_b) >= SIMILAR_PERCENT * both)
+    beyond = F.greatest(size_a, size_b) > LONG_SKETCH
+    return fit & (beyond | ((100 + SIMILAR_PERCENT) * F.least(common_a, common_b) >= SIMILAR_PERCENT * both))
 
 
 def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -178,11 +183,14 @@ def _pairs_across(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     met = cut_lineage(
         queries.join(matrix, "token")
         .where(F.col("its") < F.col("component"))
-        .select("src", "component", "block", "its_size", "its_common", fitting, "smallest", "most")
+        .select("src", "component", "block", "its_size", "its_common", fitting, "smallest", "largest", "most")
         .where(100 * F.least("its_size", "fitting") >= SIMILAR_PERCENT * F.greatest("its_size", "fitting"))
         .where(
-            (100 + SIMILAR_PERCENT) * F.least("its_common", "most")
-            >= SIMILAR_PERCENT * (F.col("its_size") + F.col("smallest"))
+            (F.greatest("its_size", "largest") > LONG_SKETCH)
+            | (
+                (100 + SIMILAR_PERCENT) * F.least("its_common", "most")
+                >= SIMILAR_PERCENT * (F.col("its_size") + F.col("smallest"))
+            )
         )
         .select("src", "component", "block", "its_size", "its_common")
         .distinct()

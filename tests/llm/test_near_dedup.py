@@ -57,6 +57,19 @@ def test_chains_and_borderline_pairs(documents):
     assert found(documents(rows)) == groups_of(rows)
 
 
+def test_pairs_around_the_length_of_a_sketch(documents):
+    """Each text with a longer one that holds it, and with nothing else in common with any."""
+    sizes = [
+        (820, 1025), (900, 1100), (1000, 1024), (1000, 1200), (1000, 1250), (1000, 1251),
+        (1024, 1280), (1024, 1281), (1025, 1281), (1500, 1875), (1500, 1876),
+    ]
+    rows = []
+    for family, pair in enumerate(sizes):
+        for size in pair:
+            rows.append((len(rows), " ".join(f"w{family}_{k}" for k in range(size + 4))))
+    assert found(documents(rows)) == groups_of(rows)
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = near_dedup.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
