@@ -349,8 +349,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "tag").agg(F.collect_list("place").alias("places"))
     )
     splitters = _splitters(docs, buckets)
-    suffixes = docs.join(cut_lineage(places), ["doc_id", "tag"]).mapInArrow(
-        _suffix_batches(splitters), f"bucket int, around binary, room long, {KEY}, place long"
+    suffixes = (
+        docs.join(cut_lineage(places), ["doc_id", "tag"])
+        .dropDuplicates(["doc_id", "tag"])  # repeated rows, which the join has brought together
+        .mapInArrow(_suffix_batches(splitters), f"bucket int, around binary, room long, {KEY}, place long")
     )
     spans = suffixes.groupBy("bucket").applyInArrow(_match_bucket, f"{KEY}, start long, end long")
     whole = copies.select("doc_id", "tag", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))

@@ -42,6 +42,14 @@ def test_odd_documents(odd_documents, no_documents):
     assert found(no_documents) == []
 
 
+def test_repeated_rows_keep_what_is_nowhere_else(documents):
+    alone = " ".join(f"alone{i}" for i in range(40))
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(1, f"{passage} first"), (2, alone), (2, alone), (3, f"{alone[:90]} {passage}"), (3, f"{alone[:90]} {passage}")]
+    assert found(documents(rows)) == scanned(rows)
+    assert found(documents(rows).repartition(5)) == scanned(rows)
+
+
 def test_passages_of_all_lengths_and_places(documents):
     draw = random.Random(8)
 
