@@ -235,11 +235,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumns({"node": F.monotonically_increasing_id(), "size": F.col("n_shingles")})
     )
     possible = _shared_sketches(sets, "sketch", SHORT_SHARED).select("node")
-    chosen = cut_lineage(sets.join(possible, "node").select("node", "of.*"))
+    # Ids are joined by their hashes, which a NULL has too.
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    chosen = cut_lineage(sets.join(possible, "node").select("node", "of.*").select("node", id_hash, "text_hash"))
     full = cut_lineage(
-        texts.mapInArrow(_pack_batches, f"packed binary, doc_id {id_type}, text_hash long")
-        .join(chosen, ["doc_id", "text_hash"])
-        .dropDuplicates(["doc_id", "text_hash"])  # repeated rows, which the join has brought together
+        texts.select("text", id_hash, "text_hash")
+        .mapInArrow(_pack_batches, "packed binary, id_hash long, text_hash long")
+        .join(chosen, ["id_hash", "text_hash"])
+        .dropDuplicates(["id_hash", "text_hash"])  # repeated rows, which the join has brought together
         .select("packed", "node")
         .mapInArrow(_set_batches, "node long, shingles array<long>")
     )

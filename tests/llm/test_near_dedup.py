@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from starload.llm import near_dedup, shingles
 
-from tests.llm.conftest import ROWS
+from tests.llm.conftest import PROSE, ROWS, edited
 
 
 def word_shingles(text):
@@ -70,6 +70,12 @@ def test_pairs_around_the_length_of_a_sketch(documents):
     assert found(documents(rows)) == groups_of(rows)
 
 
+def test_copies_of_a_row_without_an_id(documents):
+    rows = [(None, PROSE), (4, PROSE), (5, edited(PROSE, 20, "herring")), (6, "Nothing like the others at all.")]
+    assert found(documents(rows)) == groups_of(rows)
+    assert near_dedup.drop_near_duplicates(documents(rows)).count() == 2
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = near_dedup.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
