@@ -44,6 +44,58 @@ def test_own_and_inherited(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+GNU_HEADER = """/* frob.c - made up for the test
+ *
+ * Copyright (C) 2011 A. Nobody
+ *
+ * This {0} is free software{3} you can redistribute it and/or
+ * modify it under the terms of the GNU {1} as published by
+ * the Free Software Foundation{4} either version {2} of the License, or
+ * (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */
+int main(void) {{ return 0; }}
+"""
+HEADERS = [
+    ("GPL-2.0", GNU_HEADER.format("program", "General Public License", 2, ";", ";")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General Public License", 3, ":", ",")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General Public License", 2.1, ";", ";")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General Public License", 3, ":", ",")),
+    (
+        "Apache-2.0",
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in '
+        "compliance with the License.\n# You may obtain a copy of the License at\n",
+    ),
+    (
+        "MPL-2.0",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+        "MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n",
+    ),
+    ("GPL-2.0", "\t\t    GNU GENERAL PUBLIC LICENSE\n\t\t       Version 2, June 1991\n\n Copyright (C) 1989, 1991"),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ("GPL-2.0 WITH Linux-syscall-note", "/* SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note */"),
+    ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0\n"),
+    (None, "The general public was free to use the library, version or no version."),
+]
+
+
+def test_headers_titles_and_full_texts(spark):
+    folder = licenses.package_files("starload.llm") / "license_texts"
+    cases = list(HEADERS)
+    for name in licenses.OPENINGS:
+        text = (folder / f"{name}.txt").read_text("utf-8")
+        cases.append((name, text))
+        commented = "".join(f" * {line}\n" for line in text.splitlines())
+        cases.append((name, f"/* Copyright 2011 A. Nobody\n{commented} */\n" + "int value = other(value);\n" * 50))
+    rows = [(i, f"d{i}/f.c", text) for i, (_, text) in enumerate(cases)]
+    got = {r.id: r.own_license for r in licenses.scan_licenses(spark.createDataFrame(rows, "id int, path string, text string")).collect()}
+    assert [(i, got[i]) for i in range(len(cases))] == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_no_passage_without_a_telling_word_is_alike():
     """Whatever is left of a notice without its telling words is too far from it."""
     weights = licenses.word_weights(licenses.NOTICES)
