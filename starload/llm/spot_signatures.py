@@ -6,8 +6,9 @@ such spots, so two documents share most of their signatures if they share prose.
 in eight, chosen by its hash, is an anchor too, so that lists have a fingerprint at all. A
 fingerprint is a document's set of signatures; likeness is the Jaccard similarity of two sets.
 
-Sets are partitioned by length in such a way that two sets alike by ``LEAST_LIKENESS`` or more
-lie in the same partition or in neighbouring ones; other pairs are 0 without being compared.
+Only given pairs are compared: a document with its edit and with the next one. Lengths are
+numbered in such a way that two sets alike by ``LEAST_LIKENESS`` or more have the same number or
+neighbouring ones; other pairs are 0 without being compared.
 
 A text without anchors has the chains from its every word, one with fewer content words than a
 chain needs has what there is. NULL and wordless texts have an empty fingerprint; two
