@@ -7,15 +7,18 @@ The join works on distinct shingle sets, so copies cost one entry, and on a toke
    than a sketch are compared exactly). A short sketch of every set finds those without any
    partner, which go no further; the others get a longer one.
 2. *Groups.* Hashes are ordered by how many sets have them. The rarest of each set are enough to
-   meet every similar set in one. Each set is compared with the most typical set it meets at each
-   of them, and sets linked that way form groups of similar documents.
-3. *Matrix.* Groups are divided into blocks, and each block's union of hashes is stored. A set
-   that meets a block of another group is looked up in its union: the shared hashes bound
-   what it can share with any member. Only blocks that reach the least number are opened.
-4. *Verification.* Pairs from opened blocks are compared on their complete sets.
-
-Links inside a group never produce all pairs: a group of thousands of near copies costs one
-comparison each. NULL, empty and wordless texts have no shingles and no links. Rows with equal
+   meet every similar set in one. Each set joins the group of the most typical set that it meets
+   there, so a text and all that was made from it form one group.
+3. *Matrix.* Groups are divided into blocks of bounded size, and the matrix says which blocks have a
+   set with which of the rarest hashes. A set visits the blocks whose row it shares a hash with.
+4. *Verification.* Members and visitors of a block come together in one task. The overlap of a set
+   with the union of the block's shingles bounds what it can share with any member; only where that
+   reaches the least number, the block is opened and the set compared with every member, on complete
+   sets. A block answers with a tree of links, never with pairs.
+
+So a group of thousands of near copies costs one row for each set and block, and every link between two
+texts counts. Very long texts are read whole. Without documents there are no rows, and columns other than
+``doc_id`` and ``text`` are ignored by the join. NULL, empty and wordless texts have no shingles and no links. Rows with equal
 ids are separate documents.
 """
 
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.common import on_workers, read_table, spread, text_of
@@ -38,7 +41,8 @@ SIMILAR_PERCENT = 80
 # Hashes in a sketch, and how many of them two similar sets share at least.
 SHORT_SKETCH, SHORT_SHARED = 32, 8
 LONG_SKETCH, LONG_SHARED = 1024, 717
-BLOCK_SETS = 32
+# Shingles of a block's members, and of the visitors that they are compared with in one task.
+BLOCK_SHINGLES, VISITOR_SHINGLES = 1 << 18, 1 << 20
 
 FEATURES = "n_shingles long, digest long, digest2 long, sketch array<long>"
 
@@ -122,98 +126,94 @@ def _prefixes(sketches: DataFrame) -> DataFrame:
     return sketches.select("node", "size", common.alias("common"), F.explode(rarest).alias("token"))
 
 
-def _can_match(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
-    """Whether two sets are similar if they share all that either has in common with others.
+def _placed(prefixes: DataFrame) -> DataFrame:
+    """The rows of ``prefixes`` with the ``leader`` and ``block`` of their set.
 
-    What a set shares with one longer than a sketch may lie beyond that sketch, so there only the
-    sizes count.
+    The leader is the most typical set met. Edits make hashes that no other set has; the text that many
+    copies were made from has the fewest of them.
     """
-    fit = 100 * F.least(size_a, size_b) >= SIMILAR_PERCENT * F.greatest(size_a, size_b)
-    both = F.col(size_a) + F.col(size_b)
-    beyond = F.greatest(size_a, size_b) > LONG_SKETCH
-    return fit & (beyond | ((100 + SIMILAR_PERCENT) * F.least(common_a, common_b) >= SIMILAR_PERCENT * both))
-
-
-def _verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """The pairs ``src, dst`` that are similar, judged on their complete shingle sets."""
-    left = full.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
-    right = full.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    alike = 100 * common >= SIMILAR_PERCENT * (F.size("a") + F.size("b") - common)
-    return pairs.join(left, "src").join(right, "dst").where(alike).select("src", "dst")
-
-
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    return cut_lineage(connected_components(nodes, links))
+    own = (1 - F.col("common") / F.col("size")).alias("own")
+    firsts = cut_lineage(prefixes.groupBy("token").agg(F.min(F.struct(own, "node")).alias("first")))
+    led = cut_lineage(
+        prefixes.join(firsts, "token").groupBy("node", "size").agg(F.min("first")["node"].alias("leader"))
+    )
+    blocks = cut_lineage(led.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    return prefixes.join(led.join(blocks, "leader").select("node", "leader", block), "node")
 
 
-def _typical_met(prefixes: DataFrame) -> DataFrame:
-    """Each set with the most typical set at each of its rarest hashes, if they can match.
+def _visits(placed: DataFrame) -> DataFrame:
+    """``leader, block, node, size``: the blocks in which a set may find similar ones, its own left out.
 
-    Edits make hashes that no other set has. The text that many copies were made from has the
-    fewest of them.
+    Of two blocks only one is visited from the other.
     """
-    own = (1 - F.col("common") / F.col("size")).alias("own")
-    firsts = cut_lineage(
-        prefixes.groupBy("token").agg(F.min(F.struct(own, "node", "size", "common")).alias("first"))
+    matrix = cut_lineage(
+        placed.groupBy("token", "leader", "block").agg(
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("common").alias("most")
+        )
+    )
+    sets = placed.select("token", "node", "size", "common", F.struct("leader", "block").alias("home"))
+    fitting = F.greatest("smallest", F.least("size", "largest"))
+    # What a set shares with one longer than a sketch may lie beyond that sketch, so there only the
+    # sizes count.
+    enough = (F.greatest("size", "largest") > LONG_SKETCH) | (
+        (100 + SIMILAR_PERCENT) * F.least("common", "most") >= SIMILAR_PERCENT * (F.col("size") + F.col("smallest"))
     )
     return (
-        prefixes.join(firsts, "token")
-        .where((F.col("node") != F.col("first.node")) & _can_match("size", "common", "first.size", "first.common"))
-        .select(F.col("node").alias("src"), F.col("first.node").alias("dst"))
+        sets.join(matrix, "token")
+        .where(F.col("home") < F.struct("leader", "block"))
+        .where((100 * F.least("size", fitting) >= SIMILAR_PERCENT * F.greatest("size", fitting)) & enough)
+        .select("leader", "block", "node", "size")
         .distinct()
     )
 
 
-def _pairs_across(sketches: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that the matrix cannot rule out."""
-    counts = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_SETS))
-    blocks = groups.join(counts, "component").select("node", "component", block.alias("block"))
-    placed = cut_lineage(_prefixes(sketches).join(blocks, "node"))
-    # The matrix: which blocks have a set with this hash among its rarest, and of what sizes.
-    matrix = placed.groupBy("token", "component", "block").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("common").alias("most")
-    )
-    queries = placed.select(
-        "token", F.col("node").alias("src"), F.col("size").alias("its_size"),
-        F.col("common").alias("its_common"), F.col("component").alias("its"),
-    )
-    fitting = F.greatest("smallest", F.least("its_size", "largest")).alias("fitting")
-    met = cut_lineage(
-        queries.join(matrix, "token")
-        .where(F.col("its") < F.col("component"))
-        .select("src", "component", "block", "its_size", "its_common", fitting, "smallest", "largest", "most")
-        .where(100 * F.least("its_size", "fitting") >= SIMILAR_PERCENT * F.greatest("its_size", "fitting"))
-        .where(
-            (F.greatest("its_size", "largest") > LONG_SKETCH)
-            | (
-                (100 + SIMILAR_PERCENT) * F.least("its_common", "most")
-                >= SIMILAR_PERCENT * (F.col("its_size") + F.col("smallest"))
-            )
-        )
-        .select("src", "component", "block", "its_size", "its_common")
-        .distinct()
-    )
-    union = (
-        blocks.join(met.select("component", "block").distinct(), ["component", "block"], "left_semi")
-        .join(sketches.select("node", "tokens"), "node")
-        .select("component", "block", F.explode("tokens").alias("token"))
-        .groupBy("component", "block")
-        .agg(F.collect_set("token").alias("union"))
-    )
-    opened = (
-        met.join(sketches.select(F.col("node").alias("src"), "least", "tokens"), "src")
-        .join(union, ["component", "block"])
-        .where(F.size(F.array_intersect("tokens", "union")) >= F.col("least"))
-        .select("src", "component", "block", "its_size", "its_common")
-    )
-    members = placed.select("component", "block", F.col("node").alias("dst"), "size", "common").distinct()
-    return (
-        opened.join(members, ["component", "block"])
-        .where(_can_match("its_size", "its_common", "size", "common"))
-        .select("src", "dst")
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links ``src, dst`` that connect the similar sets of a block and its visitors, as trees."""
+    rows = rows.sort_by([("member", "descending"), ("node", "ascending")])
+    nodes, members = np.asarray(rows["node"]), int(np.count_nonzero(rows["member"]))
+    shingles = rows["shingles"].combine_chunks()
+    ends = np.asarray(shingles.offsets)
+    values = np.asarray(shingles.values)[: ends[-1]]
+    sizes = np.diff(ends)
+    least = -(-sizes * SIMILAR_PERCENT // 100)
+    inside = values[ends[0] : ends[members]]
+    order = np.argsort(inside, kind="stable")
+    union, owner = inside[order], np.repeat(np.arange(members), sizes[:members])[order]
+    group = np.arange(len(nodes))
+    for at in range(len(nodes)):
+        own = values[ends[at] : ends[at + 1]]
+        first, last = np.searchsorted(union, own), np.searchsorted(union, own, "right")
+        found = last - first
+        # A member's shingles are in the union anyway: only those of others count.
+        if np.count_nonzero(found > (at < members)) < least[at]:
+            continue
+        places = np.repeat(last - np.cumsum(found), found) + np.arange(found.sum())
+        shared = np.bincount(owner[places], minlength=members)
+        alike = 100 * shared >= SIMILAR_PERCENT * (sizes[at] + sizes[:members] - shared)
+        joined = np.unique(np.append(group[:members][alike], group[at]))
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    linked = group != np.arange(len(nodes))
+    return pa.table([pa.array(nodes[linked]), pa.array(nodes[group[linked]])], names=["src", "dst"])
+
+
+def _links(placed: DataFrame, full: DataFrame) -> DataFrame:
+    """Links ``src, dst`` that connect all similar sets."""
+    block = ["leader", "block"]
+    members = placed.select(*block, "node", "size").distinct().withColumn("member", F.lit(True))
+    present = cut_lineage(members.unionByName(_visits(placed).withColumn("member", F.lit(False))))
+    # A block with many visitors is compared with them part by part.
+    traffic = cut_lineage(
+        present.groupBy(*block)
+        .agg(F.count(F.lit(1)).alias("sets"), F.sum(F.when(~F.col("member"), F.col("size"))).alias("visiting"))
+        .where("sets > 1")
+        .select(*block, F.greatest(F.ceil(F.col("visiting") / VISITOR_SHINGLES), F.lit(1)).cast("int").alias("parts"))
     )
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    one = F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    dealt = present.join(traffic, block).select(*block, "node", "member", F.explode(F.when(F.col("member"), every).otherwise(one)).alias("part"))
+    return dealt.join(full, "node").groupBy(*block, "part").applyInArrow(_block_links, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -248,12 +248,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     long = full.select("node", F.size("shingles").alias("size"), F.slice("shingles", 1, LONG_SKETCH).alias("sketch"))
     sketches = cut_lineage(_shared_sketches(long, "sketch", LONG_SHARED))
-    nodes = sketches.select("node")
-    links = cut_lineage(_verified(_typical_met(_prefixes(sketches)), full))
-    groups = _groups(nodes, links)
-    across = cut_lineage(_verified(_pairs_across(sketches, groups), full))
-    if not across.isEmpty():
-        groups = _groups(nodes, links.unionByName(across))
+    links = cut_lineage(_links(cut_lineage(_placed(_prefixes(sketches))), full))
+    groups = cut_lineage(connected_components(sketches.select("node"), links))
 
     labelled = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
