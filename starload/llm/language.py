@@ -7,7 +7,9 @@ by which the runner-up is larger. Where it is below a margin the guess is marked
 
 Dictionaries are fitted on at most ``SAMPLE_TEXTS`` excerpts of ``SAMPLE_CHARS`` characters per
 language. Everything else covers all rows. A NULL text, or one without a letter, is ``und``
-with score 0 and rejected. With no labelled text at all, every document is ``und``.
+with score 0 and rejected. With no labelled text at all, every document is ``und``, and choosing
+documents by language is an error. Of two languages with equally small output the first by name wins.
+Copies of a text count once in the samples; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ _LETTER = regex.compile(r"\p{L}")
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text per language from ``text, lang``: a repeatable, bounded choice of excerpts."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-    counts = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    # The draw is by text, so repeated rows of one text must not make its language look large.
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    counts = {row.lang: max(row.n, 1) for row in texts.collect()}
     if not counts:
         return {}
     shares = F.create_map(
@@ -120,5 +124,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised, with their own columns."""
     samples = language_samples(docs.where(~held_out()))
+    if not samples and not docs.isEmpty():
+        raise ValueError("no document has a text and a language to learn from")
     judged = with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), samples)
     return judged.where("accepted").select("row.*")

@@ -124,6 +124,8 @@ MARGIN = r"(?m)^[ \t]*(?:[*#;%/!<>|-]+|dnl\b|(?i:rem)\b)[ \t]*"
 FOUND = "struct<score: double, license: string>"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.\-_].*)?$"
 SIMILAR = 0.8
+# Words that a passage shares with a notice, ordinary ones left out.
+LEAST_WORDS = 2
 
 
 def _words(text: str) -> list[str]:
@@ -230,6 +232,8 @@ def with_notice(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
     table = F.create_map(*[F.lit(x) for word, weight in weights.items() for x in (word, weight**2)])
     telling = rf"(?i)\b(?:{'|'.join(telling_words(notices, least))})\b"
 
+    special = F.array(*[F.lit(word) for word in weights if word not in ORDINARY])
+
     def squares(words: Column) -> Column:
         return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.element_at(table, w))
 
@@ -240,8 +244,11 @@ def with_notice(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
         for name, notice in notices:
             own = _words(notice)
             norm = math.sqrt(sum(weights[w] ** 2 for w in own))
-            shared = squares(F.array_intersect(words, F.array(*map(F.lit, own))))
-            found.append(F.struct(F.round(shared / size / norm, 6).alias("score"), F.lit(name).alias("license")))
+            common = F.array_intersect(words, F.array(*map(F.lit, own)))
+            # One word, such as the German "mit", states no licence.
+            telling_enough = F.size(F.array_except(common, F.array(*map(F.lit, sorted(ORDINARY))))) >= LEAST_WORDS
+            score = F.when(telling_enough, F.round(squares(common) / size / norm, 6)).otherwise(0.0)
+            found.append(F.struct(score.alias("score"), F.lit(name).alias("license")))
         return F.array(*found)
 
     following = F.slice("passages", F.lit(2), F.greatest(F.size("passages") - 1, F.lit(0)))
@@ -261,6 +268,7 @@ def with_notice(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
                 "likely", lambda p: F.array_distinct(F.regexp_extract_all(F.lower(p), F.lit("[a-z0-9]+"), F.lit(0)))
             ),
         )
+        .withColumn("likely", F.filter("likely", lambda p: F.size(F.array_intersect(p, special)) >= LEAST_WORDS))
         .withColumn("found", _best(F.flatten(F.transform("likely", score)), least))
         .drop("likely")
     )

@@ -1,7 +1,8 @@
 """Encoding with a byte-level BPE vocabulary inside Python workers.
 
 The vocabulary is a ``tokenizers`` file; tiktoken encodes with it, which gives the same ids
-several times faster.
+several times faster. Its pattern gives up on white space of a million characters in a row, so texts with
+very long gaps are left to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -9,15 +10,23 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 CACHED_PIECES = 300_000
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space characters in a row from which a text counts as having a long gap.
+LONG_GAP = 100_000
+
 _encodings: dict[str, tiktoken.Encoding] = {}
+_vocabularies: dict[str, str] = {}
+_tokenizers: dict[str, Tokenizer] = {}
 
 
 def default_vocabulary() -> str:
@@ -56,6 +65,7 @@ def encoding_of(vocabulary: str) -> tiktoken.Encoding:
     """The encoding of a vocabulary's content, built once per process."""
     key = hashlib.sha256(vocabulary.encode()).hexdigest()
     if key not in _encodings:
+        _vocabularies[key] = vocabulary
         parts, byte_of = json.loads(vocabulary), _byte_of()
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {
@@ -65,8 +75,25 @@ def encoding_of(vocabulary: str) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def has_long_gap(text: str) -> bool:
+    """Whether ``text`` has ``LONG_GAP`` white space characters in a row."""
+    return len(text) >= LONG_GAP and any(len(gap[0]) >= LONG_GAP for gap in re.finditer(r"\s{1000,}", text))
+
+
+def slow_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """A text's ids by the tokenizers library."""
+    name = encoding.name
+    if name not in _tokenizers:
+        _tokenizers[name] = Tokenizer.from_str(_vocabularies[name])
+        _tokenizers[name].no_truncation()
+        _tokenizers[name].no_padding()
+    return _tokenizers[name].encode(text, add_special_tokens=False).ids
+
+
 def encode_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
     """A text's ids, little-endian and 32 bits each; special strings give their own id."""
+    if has_long_gap(text):
+        return np.array(slow_ids(encoding, text), "<u4").tobytes()
     return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
@@ -92,6 +119,8 @@ class TokenLengths(dict):
         return found
 
     def exactly(self, text: str) -> int:
+        if has_long_gap(text):
+            return len(slow_ids(self.encoding, text))
         if any(special in text for special in self.encoding.special_tokens_set):
             return len(self.encoding.encode(text, allowed_special="all"))
         return len(self.encoding.encode_ordinary(text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload.llm import language
@@ -40,3 +41,15 @@ def test_samples_are_bounded(spark):
     samples = language.language_samples(read_table(spark, data_dir("sf0.1"), "documents"))
     most = 4 * language.SAMPLE_CHARS * language.SAMPLE_TEXTS
     assert len(samples) == 4 and all(0 < len(s) <= most for s in samples.values())
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    text = "Das Boot lag still im Hafen und niemand wollte mit dem alten Netz hinaus auf die See fahren."
+    rows = spark.range(5_000).select(F.lit(text).alias("text"), F.lit("de").alias("lang"))
+    assert language.language_samples(rows).keys() == {"de"}
+
+
+def test_nothing_to_learn_from_is_an_error(documents, no_documents):
+    with pytest.raises(ValueError, match="learn"):
+        language.keep_known_languages(documents([(1, "A text without a language.", None, "a")]))
+    assert language.keep_known_languages(no_documents).count() == 0

@@ -105,3 +105,10 @@ def test_no_passage_without_a_telling_word_is_alike():
         norm = math.sqrt(sum(weights[w] ** 2 for w in words))
         rest = math.sqrt(sum(weights[w] ** 2 for w in words if w not in telling))
         assert rest / norm < licenses.SIMILAR
+
+
+def test_one_word_is_no_licence(spark):
+    texts = ["mit", "Er kam mit.", "mit\nund ohne", "Isc", "The MIT License", "MIT License"]
+    files = spark.createDataFrame([(f"d{i}/LICENSE", t) for i, t in enumerate(texts)], "path string, text string")
+    got = {r.path: r.own_license for r in licenses.scan_licenses(files).collect()}
+    assert [got[f"d{i}/LICENSE"] for i in range(len(texts))] == [None, None, None, None, "MIT", "MIT"]

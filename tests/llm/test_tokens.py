@@ -85,3 +85,12 @@ def test_buckets_hold_one_length(spark, odd_documents, scratch_dir):
     bucket = spark.read.parquet(f"{scratch_dir}/packed/length=2048")
     assert {len(r.ids) for r in bucket.select("ids").collect()} == {4 * 2_048}
     assert spark.read.parquet(f"{scratch_dir}/packed").count() == pieces.count()
+
+
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_very_long_gaps(library, gap):
+    text = "before" + gap * 2_000_000 + "after"
+    encoding = tokens.encoding_of(tokens.read_vocabulary(VOCABULARY))
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokens.encode_ids(encoding, text), "<u4").tolist() == ids
+    assert tokens.TokenLengths(encoding, {}).count(text) == len(ids)
