@@ -53,8 +53,8 @@ def last_name_of(name: ColumnLike) -> Column:
 
 
 def object_key(folder: ColumnLike, name: ColumnLike) -> Column:
-    """Landed object key ``folder/name`` (NULL when either part is NULL)."""
-    return F.concat(_col(folder), F.lit("/"), _col(name))
+    """Landed object key ``folder/name``, or ``name`` alone without a folder (NULL without a name)."""
+    return F.when(_col(name).isNotNull(), F.concat_ws("/", _col(folder), _col(name)))
 
 
 def strip_space(c: ColumnLike) -> Column:

@@ -58,7 +58,9 @@ def _export_parser(columns: dict[str, str]):
         # Only line feeds end a record; the csv module would also stop at a lone carriage return.
         lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
         text = re.sub("\r(?!\n)", lone, text)
-        reader = csv.reader(io.StringIO(text, newline=""))
+        records = csv.reader(io.StringIO(text, newline=""))
+        # Blank lines are no records, wherever they stand.
+        reader = (r for r in records if r and not (len(r) == 1 and r[0].replace(lone, "").isspace()))
         header = next(reader, None)
         if header is None:
             return
@@ -68,8 +70,6 @@ def _export_parser(columns: dict[str, str]):
             if out is not None and out not in position:
                 position[out] = i
         for record in reader:
-            if not record or (len(record) == 1 and record[0].replace(lone, "").isspace()):
-                continue
             record = [value.replace(lone, "\r") for value in record]
             yield [
                 (record[position[c]] or None) if c in position and position[c] < len(record) else None

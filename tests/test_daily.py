@@ -14,10 +14,12 @@ def test_daily_run(spark, scratch_dir):
     summary = {(r.step, r.name): r.row_count for r in daily_ingest_and_build(spark, data_dir("sf0.01"), work).collect()}
     built = {name: n for (step, name), n in summary.items() if step == "build"}
     assert set(built) == {"category", "subcategory", "campaign", "contacts"}
-    loaded = spark.read.parquet(f"{data_dir('sf0.01')}/campaign_rows.parquet").count()
-    assert built["campaign"] > loaded  # rows of the newly landed files take part
+    # Newly landed files take part, in place of rows loaded from the same files before.
     landed_rows = landed_campaign_rows(spark, f"{work}/landing")
-    assert built["campaign"] == loaded + landed_rows.count()
+    landed_files = [f"{os.path.basename(d)}/{name}" for d, _, names in os.walk(f"{work}/landing") for name in names]
+    loaded = spark.read.parquet(f"{data_dir('sf0.01')}/campaign_rows.parquet")
+    kept = loaded.where(~loaded.source_file.isin(landed_files)).count()
+    assert built["campaign"] == kept + landed_rows.count() and kept < loaded.count()
     fact = spark.read.parquet(f"{work}/star/campaign")
     new = landed_rows.where("cf_id IS NOT NULL").select("cf_id").distinct()
     assert new.join(fact, "cf_id", "left_anti").isEmpty() and not new.isEmpty()
