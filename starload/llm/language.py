@@ -87,8 +87,12 @@ class Compressors:
 
 
 def with_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``accepted`` to documents, judged by ``text`` alone."""
+    """Add ``lang_pred``, ``score`` and ``accepted`` to documents, judged by ``text`` alone.
+
+    They replace columns of these names.
+    """
     on_workers(docs.sparkSession)
+    docs = docs.drop("lang_pred", "score", "accepted")
     shared = docs.sparkSession.sparkContext.broadcast(samples)
     at = docs.columns.index("text")
 

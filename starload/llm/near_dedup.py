@@ -94,7 +94,7 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["node"], _lists(list(shingle_sets(texts)))], ["node", "shingles"])
 
 
-def _shared_sketches(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
+def shared_hashes(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
     """``node, size, least, tokens``: each set's hashes found in other sketches too, rarest first.
 
     Only sets with at least ``least`` of them, which they share with every similar set.
@@ -115,7 +115,7 @@ def _shared_sketches(sets: DataFrame, sketch: str, shared: int) -> DataFrame:
     )
 
 
-def _prefixes(sketches: DataFrame) -> DataFrame:
+def rare_hashes(sketches: DataFrame) -> DataFrame:
     """``node, size, common, token``: the rarest hashes, at one of which all similar sets meet.
 
     ``common`` is the number of a set's hashes that other sketches have too, for sets longer than
@@ -126,7 +126,7 @@ def _prefixes(sketches: DataFrame) -> DataFrame:
     return sketches.select("node", "size", common.alias("common"), F.explode(rarest).alias("token"))
 
 
-def _placed(prefixes: DataFrame) -> DataFrame:
+def place_in_blocks(prefixes: DataFrame) -> DataFrame:
     """The rows of ``prefixes`` with the ``leader`` and ``block`` of their set.
 
     The leader is the most typical set met. Edits make hashes that no other set has; the text that many
@@ -198,7 +198,7 @@ def _block_links(rows: pa.Table) -> pa.Table:
     return pa.table([pa.array(nodes[linked]), pa.array(nodes[group[linked]])], names=["src", "dst"])
 
 
-def _links(placed: DataFrame, full: DataFrame) -> DataFrame:
+def links_between(placed: DataFrame, full: DataFrame) -> DataFrame:
     """Links ``src, dst`` that connect all similar sets."""
     block = ["leader", "block"]
     members = placed.select(*block, "node", "size").distinct().withColumn("member", F.lit(True))
@@ -234,7 +234,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch"))
         .withColumns({"node": F.monotonically_increasing_id(), "size": F.col("n_shingles")})
     )
-    possible = _shared_sketches(sets, "sketch", SHORT_SHARED).select("node")
+    possible = shared_hashes(sets, "sketch", SHORT_SHARED).select("node")
     # Ids are joined by their hashes, which a NULL has too.
     id_hash = F.xxhash64("doc_id").alias("id_hash")
     chosen = cut_lineage(sets.join(possible, "node").select("node", "of.*").select("node", id_hash, "text_hash"))
@@ -247,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_set_batches, "node long, shingles array<long>")
     )
     long = full.select("node", F.size("shingles").alias("size"), F.slice("shingles", 1, LONG_SKETCH).alias("sketch"))
-    sketches = cut_lineage(_shared_sketches(long, "sketch", LONG_SHARED))
-    links = cut_lineage(_links(cut_lineage(_placed(_prefixes(sketches))), full))
+    sketches = cut_lineage(shared_hashes(long, "sketch", LONG_SHARED))
+    links = cut_lineage(links_between(cut_lineage(place_in_blocks(rare_hashes(sketches))), full))
     groups = cut_lineage(connected_components(sketches.select("node"), links))
 
     labelled = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -6,13 +6,17 @@ such spots, so two documents share most of their signatures if they share prose.
 in eight, chosen by its hash, is an anchor too, so that lists have a fingerprint at all. A
 fingerprint is a document's set of signatures; likeness is the Jaccard similarity of two sets.
 
-Only given pairs are compared: a document with its edit and with the next one. Lengths are
-numbered in such a way that two sets alike by ``LEAST_LIKENESS`` or more have the same number or
-neighbouring ones; other pairs are 0 without being compared.
+Two ways to compare:
+
+* given pairs, such as a document with its edit, get their exact likeness;
+* a whole collection is joined with itself. Sets are partitioned by their length in such a way that two
+  sets alike enough are in the same partition or in neighbouring ones. There they meet at their
+  rarest signatures, are pruned by their lengths and compared exactly.
 
 A text without anchors has the chains from its every word, one with fewer content words than a
 chain needs has what there is. NULL and wordless texts have an empty fingerprint; two
-empty ones are alike (1), an empty one and another are not (0).
+empty ones are alike (1), an empty one and another are not (0). Texts are read whole, and a table without
+documents gives no rows.
 """
 
 from __future__ import annotations
@@ -26,11 +30,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.common import on_workers, read_table, text_of
+from starload.llm.common import on_workers, read_table, spread, text_of
+from starload.llm.near_dedup import SIMILAR_PERCENT, links_between, place_in_blocks, rare_hashes, shared_hashes
 from starload.llm.shingles import LETTERS, mix, text_bytes, word_hashes
+from starload.operators.graph import connected_components
+from starload.session import cut_lineage
 
 # Frequent in prose, rare elsewhere: English, German, French and Spanish.
 COMMON_WORDS = (
@@ -41,7 +48,6 @@ COMMON_WORDS = (
 )
 ANCHOR_SHARE = 8
 CHAIN_WORDS = 3
-LEAST_LIKENESS = 0.05
 
 FINGERPRINTS = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -84,19 +90,10 @@ def signature_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def length_partition(size: int, least: float = LEAST_LIKENESS) -> int:
-    """Number of a set's partition; sets alike by ``least`` differ by one at most."""
-    return int(math.log(size) / -math.log(least)) if size else -2
-
-
-def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST_LIKENESS) -> float:
-    """Jaccard similarity of two sets; 0 where their lengths alone rule out ``least``."""
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sets."""
     if not len(a) and not len(b):
         return 1.0
-    if abs(length_partition(len(a), least) - length_partition(len(b), least)) > 1:
-        return 0.0
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
     both = np.sort(np.concatenate([a, b]))
     common = int((both[1:] == both[:-1]).sum())
     return common / (len(both) - common)
@@ -112,8 +109,9 @@ def read_fingerprint(fingerprint: str) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` to documents."""
+    """Add ``fingerprint`` to documents, in place of a column of that name."""
     on_workers(docs.sparkSession)
+    docs = docs.drop("fingerprint")
     at = docs.columns.index("text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +123,47 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, docs.select("*", F.lit("").alias("fingerprint")).schema)
 
 
+def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signed = [s.astype(np.int64) for s in signature_sets(batch["text"])]
+        ends = np.cumsum([0, *map(len, signed)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signed) if signed else [], pa.int64()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[1:], lists], [*batch.schema.names[1:], "signatures"])
+
+
+def length_partition(size: str) -> Column:
+    """Number of a set's partition. Lengths of sets alike by ``SIMILAR_PERCENT`` differ by one at most."""
+    return F.floor(F.log(F.col(size)) / -math.log(SIMILAR_PERCENT / 100))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, n_signatures, group_id``.
+
+    Documents whose fingerprints are alike by ``SIMILAR_PERCENT`` or more are linked; ``group_id`` is the
+    smallest ``doc_id`` that links lead to. Empty fingerprints are linked with nothing.
+    """
+    on_workers(docs.sparkSession)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = spread(docs.select(text_of().alias("text"), "doc_id"))
+    rows = cut_lineage(texts.mapInArrow(_signature_batches, f"doc_id {id_type}, signatures array<long>"))
+    # Equal fingerprints are one set.
+    sets = cut_lineage(
+        rows.where(F.size("signatures") > 0).groupBy("signatures").agg(F.min("doc_id").alias("first_id"))
+        .withColumns({"node": F.monotonically_increasing_id(), "size": F.size("signatures").cast("long")})
+    )
+    rare = rare_hashes(shared_hashes(sets, "signatures", 2**31 - 1))
+    own = length_partition("size")
+    by_length = rare.withColumn("near", F.explode(F.array(own, own + 1))).withColumn("token", F.xxhash64("near", "token")).drop("near")
+    full = sets.select("node", F.col("signatures").alias("shingles"))
+    links = cut_lineage(links_between(cut_lineage(place_in_blocks(by_length)), full))
+    groups = cut_lineage(connected_components(sets.select("node"), links))
+    named = sets.join(groups, "node")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("group_id"))
+    return rows.join(named.join(smallest, "component").select("signatures", "group_id"), "signatures", "left").select(
+        "doc_id", F.size("signatures").cast("long").alias("n_signatures"), F.coalesce("group_id", "doc_id").alias("group_id")
+    )
+
+
 def in_order(docs: DataFrame, parts: int) -> DataFrame:
     """Documents in ranges of ascending id, each followed by the first row of the next range.
 

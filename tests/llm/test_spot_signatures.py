@@ -22,13 +22,33 @@ def test_prose_is_told_from_other_prose():
     assert (spots.read_fingerprint(spots.written(sets[0])) == sets[0]).all()
 
 
-def test_pruning_loses_nothing_above_the_bound():
-    draw = np.random.default_rng(1)
-    for _ in range(500):
-        a = np.unique(draw.integers(0, 60, draw.integers(1, 50)).astype(np.uint32))
-        b = np.unique(draw.integers(0, 60, draw.integers(1, 50)).astype(np.uint32))
-        exact = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
-        assert spots.likeness(a, b, least=0.3) in ((exact,) if exact >= 0.3 else (exact, 0.0))
+def test_groups_equal_comparing_every_pair(documents, odd_documents, no_documents):
+    draw = np.random.default_rng(5)
+    words = [f"{c}{i}" for i in range(40) for c in "xyz"] + ["the", "of", "and"] * 20
+    # Made-up texts of all lengths, and versions of each with a few words changed.
+    texts = [list(draw.choice(words, draw.integers(5, 300))) for _ in range(40)]
+    for text in texts[:40]:
+        for changes in (1, 2, 4, 8):
+            version = list(text)
+            for at in draw.integers(0, len(text), changes):
+                version[at] = f"new{draw.integers(1000)}"
+            texts.append(version)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = spots.signature_sets(pa.array([t for _, t in rows]))
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a) and spots.likeness(a, b) >= 0.8 and group[i] != group[j]:
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    assert 60 < len(set(group)) < 190
+    assert {r.doc_id: r.group_id for r in spots.similar_documents(documents(rows)).collect()} == dict(enumerate(group))
+    assert spots.similar_documents(no_documents).count() == 0
+    assert spots.similar_documents(odd_documents).count() == odd_documents.count()
+
+
+def test_likeness_is_exact():
+    assert spots.likeness(np.arange(30, dtype=np.uint32), np.arange(1, dtype=np.uint32)) == 1 / 30
 
 
 def test_edits_take_from_the_next_document(odd_documents, no_documents):
