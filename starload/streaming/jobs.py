@@ -158,6 +158,41 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str, work_dir: str | N
     return table.read(spark, "folder string, session_start timestamp, session_end timestamp, files bigint")
 
 
+def quiet_periods(slots: DataFrame) -> DataFrame:
+    """Silences of a day or more from ``folder, first, last`` of hourly slots.
+
+    The last silence of a feed lasts until the newest file of any feed, which stands for now.
+    """
+    clock = F.broadcast(slots.agg(F.max("last").alias("clock")))  # one row
+    resumed = F.lead("first").over(Window.partitionBy("folder").orderBy("first"))
+    day = F.expr("INTERVAL 24 HOURS")
+    return (
+        slots.withColumn("resumed_at", resumed).join(clock)
+        .where(F.coalesce("resumed_at", "clock") >= F.col("last") + day)
+        .select("folder", F.col("last").alias("quiet_from"), (F.col("last") + day).alias("alert_at"), "resumed_at")
+    )
+
+
+def stream_quiet_feeds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One alert for every time a feed received no file for a day.
+
+    The state holds the first and last file of each feed and hour, so a file that arrives late and falls into
+    a silence splits, shortens or ends it, and repeated rows change nothing. A feed that stays
+    quiet is reported as soon as another one is a day ahead.
+    """
+    work = _dirs(spark, "stream_quiet", work_dir)
+    slots = (
+        stream_table(spark, data_dir, "drive_files")
+        .select("folder", instant("createdTime").alias("instant"))
+        .groupBy("folder", F.window("instant", "1 hour"))
+        .agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
+        .drop("window")
+    )
+    table = VersionedTable(f"{work}/table")
+    _complete_to_versions(slots, table, f"{work}/checkpoint", quiet_periods)
+    return table.read(spark, "folder string, quiet_from timestamp, alert_at timestamp, resumed_at timestamp")
+
+
 # ---------------------------------------------------------------------------------------
 # Current-state tables: keyed state in the stream, changes appended, merged on read
 #
@@ -304,6 +339,13 @@ SELECT folder, min(instant) AS session_start, max(instant) + INTERVAL 30 MINUTE
 FROM s GROUP BY folder, sid
 """
 
+STREAM_QUIET_FEEDS_SQL = """
+WITH l AS (SELECT DISTINCT folder, CAST(createdTime AS TIMESTAMP) AS instant FROM drive_files),
+n AS (SELECT *, lead(instant) OVER (PARTITION BY folder ORDER BY instant) AS following, max(instant) OVER () AS clock FROM l)
+SELECT folder, instant AS quiet_from, instant + INTERVAL 24 HOUR AS alert_at, following AS resumed_at
+FROM n WHERE coalesce(following, clock) >= instant + INTERVAL 24 HOUR
+"""
+
 STREAM_CATEGORY_PLEDGE_TOTALS_SQL = """
 WITH ft AS (SELECT folder || '/' || name AS source_file, max(CAST(createdTime AS TIMESTAMP)) AS t
             FROM drive_files GROUP BY 1),

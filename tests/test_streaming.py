@@ -94,6 +94,7 @@ def test_contact_streams_restart(spark, arrivals, scratch_dir, job, sql):
     [
         (jobs.stream_upload_counts_hourly, jobs.STREAM_UPLOAD_COUNTS_HOURLY_SQL),
         (jobs.stream_upload_sessions, jobs.STREAM_UPLOAD_SESSIONS_SQL),
+        (jobs.stream_quiet_feeds, jobs.STREAM_QUIET_FEEDS_SQL),
     ],
 )
 def test_listing_streams_take_late_files(spark, scratch_dir, job, sql):
@@ -117,6 +118,7 @@ def test_listing_streams_take_late_files(spark, scratch_dir, job, sql):
         (jobs.stream_campaign_dedup, jobs.STREAM_CAMPAIGN_DEDUP_SQL),
         (jobs.stream_upload_counts_hourly, jobs.STREAM_UPLOAD_COUNTS_HOURLY_SQL),
         (jobs.stream_upload_sessions, jobs.STREAM_UPLOAD_SESSIONS_SQL),
+        (jobs.stream_quiet_feeds, jobs.STREAM_QUIET_FEEDS_SQL),
         (jobs.stream_contacts_latest, jobs.STREAM_CONTACTS_LATEST_SQL),
         (jobs.stream_category_pledge_totals, jobs.STREAM_CATEGORY_PLEDGE_TOTALS_SQL),
     ],
