@@ -118,13 +118,19 @@ def _turns(record: Column, layout: Layout) -> Column:
     return found.cast(f"array<{TURN}>")
 
 
+# As strict as JSON is, but for texts of any length: the parser's own limit is 20 million characters.
+STRICT_JSON = {
+    "maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
+}
+
+
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> tuple[DataFrame, DataFrame]:
     """Turns of all records whose layout is known, and the records whose layout isn't.
 
     ``records`` has a JSON text ``record``. The first result has ``conv_id, turn, role, text``;
     the second keeps the record with its fingerprint (NULL where it isn't JSON).
     """
-    parsed = records.select("record", F.try_parse_json("record").alias("_parsed")).withColumn(
+    parsed = records.select("record", F.from_json("record", "variant", STRICT_JSON).alias("_parsed")).withColumn(
         "fingerprint", _fingerprint(F.col("_parsed"))
     )
     conversation, turns = F.lit(None).cast("bigint"), F.lit(None).cast(f"array<{TURN}>")

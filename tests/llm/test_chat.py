@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from starload.llm import chat
 
 NASTY = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "a<\\\\|b <|", "tail<", "|x", "\\n<|\n", ""]
@@ -65,3 +67,10 @@ def test_unknown_layouts_are_set_apart(spark):
 
 def test_fingerprints_tell_the_layouts_apart():
     assert len({chat.fingerprint_of(layout) for layout in chat.LAYOUTS}) == len(chat.LAYOUTS)
+
+
+def test_a_very_long_turn(spark):
+    length = 30_000_000
+    record = F.concat(F.lit('{"conv_id": 1, "turn": 0, "role": "assistant", "text": "'), F.repeat(F.lit("x"), F.lit(length)), F.lit('"}'))
+    (row,) = chat.formatted_conversations(spark.range(1).select(record.alias("record"))).collect()
+    assert (row.n_turns, row.loss_chars) == (1, length)
