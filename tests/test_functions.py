@@ -127,7 +127,7 @@ def test_normalized_path(spark):
 
 def test_object_key(spark):
     df = spark.createDataFrame([("a", "b.csv"), (None, "c")], "f string, n string")
-    assert [r[0] for r in df.select(sf.object_key("f", "n")).collect()] == ["a/b.csv", None]
+    assert [r[0] for r in df.select(sf.object_key("f", "n")).collect()] == ["a/b.csv", "c"]
 
 
 def test_decode_utf8(spark):
