@@ -103,9 +103,9 @@ def _field_parser(headers: dict, wanted: Mapping[str, str]):
     """A function from a file and a record's text to the wanted fields, in the order of ``wanted``."""
     import csv
 
-    csv.field_size_limit(2**31 - 1)
-
     def fields(text: str) -> list[str]:
+        if len(text) > 100_000:  # a field may be as long as its record
+            csv.field_size_limit(2**31 - 1)
         text = text.removesuffix("\r")
         if "\r" not in text:
             return next(csv.reader([text]))
@@ -124,13 +124,13 @@ def _field_parser(headers: dict, wanted: Mapping[str, str]):
 
 
 def _record_sender(plan: dict, headers: dict, wanted: Mapping[str, str], rows: int = 4096):
-    cut, columns = _record_cutter(plan), list(wanted.values())
+    cut, parse, columns = _record_cutter(plan), _field_parser(headers, wanted), list(wanted.values())
 
     def batch(records: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*records, strict=True)], columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parse, records = _field_parser(headers, wanted), []
+        records = []
         for file, record, _, text in cut(batches):
             if record is None:
                 records.append(parse(file, text))
@@ -144,8 +144,9 @@ def _record_sender(plan: dict, headers: dict, wanted: Mapping[str, str], rows: i
 
 
 def _joined_sender(headers: dict, wanted: Mapping[str, str]):
+    parse = _field_parser(headers, wanted)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parse = _field_parser(headers, wanted)
         for batch in batches:
             for file, text in zip(*[column.to_pylist() for column in batch.columns], strict=True):
                 values = parse(file, text)
