@@ -9,9 +9,9 @@ elect the same anchor, so only suffixes that start at anchors (one byte in 35) a
 
 1. Grams found once in the corpus are set aside. They are compared by short hashes; a rare
    false match only lets one suffix more go on.
-2. The other suffixes, with the bytes before them, are range-partitioned by their leading bytes.
-   The splitters come from a bounded sample. They fall between different leading bytes, so
-   suffixes that could match never lie on two sides of a boundary.
+2. The other suffixes, with the bytes before them, are range-partitioned by their grams. The
+   splitters come from a bounded sample. They fall between different grams, so suffixes that could
+   match never lie on two sides of a boundary, and those that only start alike can be spread.
 3. Each bucket sorts its suffixes, and the bytes before them read backwards, by multikey
    quicksort: eight bytes at a time, going on only where a tie is left. Common prefixes of
    neighbours then tell which 100-byte strings around the anchors are equal, and all but the
@@ -21,8 +21,10 @@ Exact copies of a whole document never enter the suffix sort. Suffixes repeated
 of documents are settled there and one of them goes on, so a passage in a third of all documents
 is a few rows, not a bucket of its own.
 
-NULL texts count as empty. Texts under 100 bytes lose nothing. Rows equal in id and text are one
-document and get the same result.
+NULL texts count as empty. Texts under 100 bytes lose nothing, and very long ones are read whole. Rows
+equal in id and text are one document and get the same result; of different texts under one id, the one
+with the smaller CRC-32 comes first. Without documents there are no rows, and columns other than ``doc_id``
+and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -151,9 +153,9 @@ def _repeated(rows: pa.Table) -> pa.Table:
     )
 
 
-def _leading(suffixes: np.ndarray) -> np.ndarray:
-    """The first eight bytes of each row as one number that sorts like them."""
-    return np.ascontiguousarray(suffixes[:, :8]).view(">u8")[:, 0].astype(np.uint64)
+def leading(suffixes: np.ndarray) -> np.ndarray:
+    """The gram that each row of bytes starts with, as one value that sorts like its bytes."""
+    return np.ascontiguousarray(suffixes[:, :GRAM]).view(f"S{GRAM}")[:, 0]
 
 
 def _surroundings(data: np.ndarray, start: int, end: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +194,7 @@ def _suffix_batches(splitters: np.ndarray):
             _, first = np.unique(whole[order].view(f"V{whole.shape[1]}")[:, 0], return_index=True)
             settled = np.ones(len(text), bool)
             settled[order[first]] = False
-            bucket = np.searchsorted(splitters, _leading(around), "right")
+            bucket = np.searchsorted(splitters, leading(around), "right")
             bucket[settled] = place[settled] % (len(splitters) + 1)
             raw = around.tobytes()
             width = around.shape[1]
@@ -299,18 +301,18 @@ def _match_bucket(rows: pa.Table) -> pa.Table:
     )
 
 
-def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Leading bytes that divide a sample of the anchors evenly."""
+def choose_splitters(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Grams that divide a sample of the anchors evenly."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     texts = docs.sample(share, seed=1).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow()
     if not len(texts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, f"S{GRAM}")
     data, offsets = text_bytes(texts["text"].combine_chunks())
     place, _ = anchors(data, offsets)
     if not len(place):
-        return np.zeros(0, np.uint64)
-    leading = np.sort(_leading(data[place[:, None] + np.arange(8)]))
-    return np.unique(leading[np.arange(1, buckets) * len(leading) // buckets])
+        return np.zeros(0, f"S{GRAM}")
+    grams = np.sort(leading(data[place[:, None] + np.arange(GRAM)]))
+    return np.unique(grams[np.arange(1, buckets) * len(grams) // buckets])
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -348,7 +350,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .join(copies, ["doc_id", "tag"], "left_anti")
         .groupBy("doc_id", "tag").agg(F.collect_list("place").alias("places"))
     )
-    splitters = _splitters(docs, buckets)
+    splitters = choose_splitters(docs, buckets)
     suffixes = (
         docs.join(cut_lineage(places), ["doc_id", "tag"])
         .dropDuplicates(["doc_id", "tag"])  # repeated rows, which the join has brought together

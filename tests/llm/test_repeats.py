@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from starload.llm import repeats
+from starload.llm.shingles import text_bytes
 
 from tests.llm.conftest import ROWS
 
@@ -68,6 +69,17 @@ def test_passages_of_all_lengths_and_places(documents):
     assert found(documents(rows)) == scanned(rows)
 
 
+def test_suffixes_that_start_alike_are_spread(documents):
+    draw = random.Random(4)
+    docs = documents([(i, "".join(f"{draw.randrange(10**6):032d}" for _ in range(40))) for i in range(60)])
+    data, offsets = text_bytes(docs.select("text").toArrow()["text"].combine_chunks())
+    place, _ = repeats.anchors(data, offsets)
+    grams = repeats.leading(data[place[:, None] + np.arange(repeats.GRAM)])
+    assert sum(g.startswith(b"0" * 8) for g in grams.tolist()) > len(grams) / 3
+    buckets = np.bincount(np.searchsorted(repeats.choose_splitters(docs, 16), grams, "right"))
+    assert len(buckets) == 16 and buckets.max() < len(grams) / 8
+
+
 def test_multikey_sort():
     draw = np.random.default_rng(3)
     strings = draw.integers(0, 2, (400, 21)).astype(np.uint8)
