@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starload.operators import similarity
 from starload.operators.graph import connected_components, star_edges
 from starload.operators.keys import extend_surrogate_key, surrogate_key
 from starload.operators.latest import last_per_key
@@ -147,3 +148,27 @@ def test_with_neighbor_matches_lag_and_lead(spark):
     nxt = with_neighbor(df, ["g"], order, ["id"], 1, "next_").select(F.col("id").alias("k"), "next_id")
     got = prev.join(nxt, prev["id"] == nxt["k"]).select("id", "prev_v", "next_id").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_similar_pairs_of_large_groups_leave_their_blocks_complete(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CHUNK_IDS", 40)
+    monkeypatch.setattr(similarity, "PIECE_IDS", 7)
+    base = [f"w{i}" for i in range(40)]
+    # Made up for the test: near copies of one long text, many exact copies, a few texts of their own, empty ones.
+    sets = [[w for w in base if w not in (f"w{i % 40}", f"w{i * 7 % 40}")] for i in range(120)]
+    sets += [base[:6]] * 60 + [[f"own{i}{j}" for j in range(8)] for i in range(30)] + [[], []]
+    want = {}
+    for a, x in enumerate(sets):
+        for b in range(a + 1, len(sets)):
+            y = sets[b]
+            likeness = len(set(x) & set(y)) / len(set(x) | set(y)) if x or y else 1.0
+            if likeness >= 0.8:
+                want[a, b] = likeness
+    rows = spark.createDataFrame(list(enumerate(sets)), "id long, words array<string>")
+    pairs = similarity.similar_pairs(rows, "id", "words")
+    found = pairs.collect()
+    assert {(r.id_a, r.id_b): r.similarity for r in found} == want
+    assert len(found) == len(want)
+    # Their number grows with the square of a group, so no join or shuffle may follow.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("FlatMapGroupsInArrow")
